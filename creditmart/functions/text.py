@@ -29,8 +29,8 @@ def extract_digits(c) -> Column:
 
     NULL when there is no digit or the digits overflow a 32-bit integer.
     """
-    digits = F.regexp_extract(_col(c).cast("string"), r"([0-9]+)", 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    # An empty match casts to NULL.
+    return F.regexp_extract(_col(c).cast("string"), r"([0-9]+)", 1).try_cast("int")
 
 
 def null_outside(c, low, high) -> Column:
@@ -48,11 +48,11 @@ def parse_number(c) -> Column:
     """
     text = _col(c).cast("string")
     trimmed = F.trim(text)
-    first = F.regexp_extract(text, FIRST_NUMBER, 1)
     return (
         F.when(trimmed.rlike(PLAIN_NUMBER), trimmed.try_cast("double"))
         .when(text.rlike(WRAPPED_PLACEHOLDER), F.lit(None).cast("double"))
-        .when(first != "", first.try_cast("double"))
+        # An empty match casts to NULL.
+        .otherwise(F.regexp_extract(text, FIRST_NUMBER, 1).try_cast("double"))
     )
 
 

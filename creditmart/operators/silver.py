@@ -176,22 +176,27 @@ def silver_attributes(attributes: DataFrame) -> DataFrame:
 
 
 def silver_financials(financials: DataFrame) -> DataFrame:
-    """Numbers parsed from text, ranges enforced, loan count and credit-history years derived."""
-    exprs = {}
-    for c in FIN_INT_COLS:
-        exprs[c] = truncate_to_int(parse_number(c))
-    for c in FIN_DOUBLE_COLS:
-        exprs[c] = parse_number(c)
-    for c, (lo, hi) in FIN_RANGES.items():
-        exprs[c] = null_outside(exprs[c], lo, hi)
-    exprs["Num_of_Loan"] = count_list_items("Type_of_Loan")
-    exprs["Credit_History_Age"] = duration_years("Credit_History_Age")
-    exprs["Payment_Behaviour"] = replace_placeholder(
-        "Payment_Behaviour", equals=PAYMENT_BEHAVIOUR_PLACEHOLDER
+    """Numbers parsed from text, ranges enforced, loan count and credit-history years derived.
+
+    Parsing and range checks are two projections, so each text column is
+    parsed once even though the range check reads the parsed value twice.
+    """
+    parsed = financials.select(
+        *[F.col(c) for c in FIN_COLUMN_ORDER if c not in FIN_INT_COLS + FIN_DOUBLE_COLS],
+        *[truncate_to_int(parse_number(c)).alias(c) for c in FIN_INT_COLS],
+        *[parse_number(c).alias(c) for c in FIN_DOUBLE_COLS],
     )
     out = []
     for c in FIN_COLUMN_ORDER:
-        e = exprs.get(c, F.col(c))
+        e = F.col(c)
+        if c in FIN_RANGES:
+            e = null_outside(c, *FIN_RANGES[c])
+        if c == "Num_of_Loan":
+            e = count_list_items("Type_of_Loan")
+        elif c == "Credit_History_Age":
+            e = duration_years(c)
+        elif c == "Payment_Behaviour":
+            e = replace_placeholder(c, equals=PAYMENT_BEHAVIOUR_PLACEHOLDER)
         if c in FIN_INT_COLS or c == "Num_of_Loan":
             e = e.cast("int")
         elif c in FIN_DOUBLE_COLS or c == "Credit_History_Age":
@@ -201,7 +206,7 @@ def silver_financials(financials: DataFrame) -> DataFrame:
         else:
             e = e.cast("string")
         out.append(e.alias(c))
-    return financials.select(*out)
+    return parsed.select(*out)
 
 
 def silver_clickstream(clickstream: DataFrame) -> DataFrame:

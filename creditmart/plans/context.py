@@ -13,7 +13,7 @@ from creditmart.functions.dates import python_months
 from creditmart.operators import features as feat
 from creditmart.operators import loans as ln
 from creditmart.operators import silver
-from creditmart.session import warehouse_root
+from creditmart.session import cut_lineage, warehouse_root
 from creditmart.sources.store import read_snapshots, write_snapshot
 from creditmart.sources.tables import Inputs
 
@@ -89,3 +89,105 @@ class Workspace:
     def loan_month_bounds(self) -> tuple[dt.date, dt.date]:
         row = self.inputs.loans.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
         return row[0], row[1]
+
+
+class ModelWorkspace(Workspace):
+    """Workspace with the model store: champion schedule, stored models, scores and training sets."""
+
+    LABEL_LAG = 6
+
+    @cached_property
+    def stored_features(self) -> DataFrame:
+        """The feature store materialised once in the checkpoint folder (lineage cut)."""
+        return cut_lineage(self.features)
+
+    @cached_property
+    def stored_labels(self) -> DataFrame:
+        """The label store materialised once in the checkpoint folder."""
+        return cut_lineage(self.labels)
+
+    @cached_property
+    def month_spine(self) -> DataFrame:
+        from creditmart.operators.quality import month_spine_of
+
+        return month_spine_of(self.inputs.loans.select("snapshot_date"))
+
+    @cached_property
+    def schedule(self) -> DataFrame:
+        """Live champion of every month of the loan feed."""
+        from creditmart.operators.champions import champion_schedule
+
+        return champion_schedule(self.inputs.promotions, self.month_spine)
+
+    @cached_property
+    def promoted_runs(self) -> DataFrame:
+        """(run_date, model_version) of every promoted version, dated by its registry run."""
+        promoted = self.inputs.promotions.where(F.col("promoted")).select(
+            F.col("challenger").alias("model_version")
+        ).distinct()
+        return promoted.join(self.inputs.registry.select("model_version", "run_date"), "model_version", "inner")
+
+    @cached_property
+    def models(self):
+        from creditmart.operators.scoring import load_models
+
+        return load_models(self.inputs.registry, self.inputs.coefficients)
+
+    @cached_property
+    def model_inputs(self) -> list[str]:
+        from creditmart.operators.scoring import candidate_inputs
+
+        return candidate_inputs(self.inputs.coefficients)
+
+    @cached_property
+    def model_params(self) -> DataFrame:
+        from creditmart.operators.scoring import model_parameters
+
+        return model_parameters(self.inputs.registry, self.inputs.coefficients, self.model_inputs)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        from creditmart.operators.scoring import score_with_schedule
+
+        return score_with_schedule(self.stored_features, self.schedule, self.model_params, self.model_inputs)
+
+    @cached_property
+    def stored_scores(self) -> DataFrame:
+        """Batch scores materialised once in the checkpoint folder."""
+        return cut_lineage(self.scores)
+
+    def calendar(self, run_date, lag: int = 6, val: int = 1, test: int = 1) -> dict:
+        from creditmart.functions.dates import add_months_py
+
+        run = dt.date.fromisoformat(run_date) if isinstance(run_date, str) else run_date
+        latest = add_months_py(run, -lag)
+        test_start = add_months_py(latest, -(test - 1))
+        val_start = add_months_py(test_start, -val)
+        return {
+            "run_date": run,
+            "train_end": add_months_py(val_start, -1),
+            "val_start": val_start,
+            "test_start": test_start,
+            "latest": latest,
+        }
+
+    def training(self, run_date) -> DataFrame:
+        from creditmart.operators.datasets import training_set
+
+        return training_set(self.stored_labels, self.stored_features, run_date, self.LABEL_LAG)
+
+    def split_rows(self, run_date) -> DataFrame:
+        from creditmart.operators.datasets import temporal_split
+
+        return temporal_split(self.training(run_date), self.calendar(run_date))
+
+    @cached_property
+    def drift_reference(self) -> DataFrame:
+        """Training rows of every promoted version at its run date, scored by that version."""
+        from creditmart.operators.datasets import training_sets
+        from creditmart.operators.scoring import attach_parameters, drop_parameters, margin_from_parameters, probability
+
+        rows = training_sets(self.stored_labels, self.stored_features, self.promoted_runs, self.LABEL_LAG)
+        with_params = attach_parameters(rows, self.model_params)
+        margin = margin_from_parameters(self.model_inputs, set(self.stored_features.columns))
+        return drop_parameters(with_params.withColumn("model_predictions", probability(margin)))
