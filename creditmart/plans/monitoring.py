@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -333,3 +334,83 @@ def monthly_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce("alerts", F.lit(0)).cast("long").alias("alerts"),
         )
     )
+
+
+STABILITY_ALERT_SCHEMA = (
+    "snapshot_date date, model_version string, overall_status string, score_psi double, "
+    "no_clickstream_share double, reference_no_clickstream_share double, "
+    "top_features array<array<string>>, reason string"
+)
+PERFORMANCE_ALERT_SCHEMA = (
+    "snapshot_date date, cohort_month date, auc double, previous_auc double, mom_drop_pct double, "
+    "status string, reason string"
+)
+
+
+def _json_value(c) -> F.Column:
+    """JSON text of one value (a string is quoted and escaped, NULL is null)."""
+    text = F.to_json(F.array(c), {"ignoreNullFields": "false"})
+    return F.regexp_replace(F.regexp_replace(text, r"^\[", ""), r"\]$", "")
+
+
+def stability_payload(alerts: DataFrame) -> F.Column:
+    """JSON object of a stability alert; top_features as a list of [feature, psi] pairs."""
+    head = F.to_json(
+        F.struct(
+            "snapshot_date", "model_version", "overall_status", "score_psi",
+            "no_clickstream_share", "reference_no_clickstream_share",
+        ),
+        {"ignoreNullFields": "false"},
+    )
+    pairs = F.concat(
+        F.lit("["),
+        F.array_join(
+            F.transform(
+                "top_features",
+                lambda t: F.concat(F.lit("["), _json_value(t["feature"]), F.lit(","), _json_value(t["psi"]), F.lit("]")),
+            ),
+            ",",
+        ),
+        F.lit("]"),
+    )
+    return F.concat(
+        F.regexp_replace(head, r"\}$", ""),
+        F.lit(',"top_features":'),
+        pairs,
+        F.lit(',"reason":'),
+        _json_value(F.col("reason")),
+        F.lit("}"),
+    )
+
+
+def alert_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each alert as a JSON record, written as JSON lines per kind and month, checked by reading back."""
+    ws = MonitoringWorkspace(spark, data_dir)
+    fd, _, cov, report = ws.stability_parts()
+    stab = mon.stability_alerts(report, fd, cov)
+    perf = mon.performance_alerts(ws.graded())
+    records = stab.select("snapshot_date", F.lit("stability").alias("kind"), stability_payload(stab).alias("payload")).unionByName(
+        perf.select(
+            "snapshot_date",
+            F.lit("performance").alias("kind"),
+            F.to_json(F.struct(*perf.columns), {"ignoreNullFields": "false"}).alias("payload"),
+        )
+    )
+    records = cut_lineage(records)
+    path = ws.path("alerts_json")
+    records.select("kind", "snapshot_date", F.col("payload").alias("value")).write.mode("overwrite").partitionBy(
+        "kind", "snapshot_date"
+    ).text(path)
+    return records
+
+
+def read_alert_json(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Read one kind of exported alert back with its declared schema."""
+    schema = STABILITY_ALERT_SCHEMA if kind == "stability" else PERFORMANCE_ALERT_SCHEMA
+    df = spark.read.schema(schema).json(os.path.join(path, f"kind={kind}"))
+    if kind == "stability":
+        df = df.withColumn(
+            "top_features",
+            F.transform("top_features", lambda p: F.struct(p[0].alias("feature"), p[1].cast("double").alias("psi"))),
+        )
+    return df
