@@ -15,14 +15,16 @@ own bin.  Shares are counts over all rows of a side, floored at 1e-4;
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PSI_WATCH = 0.10
 PSI_ACT = 0.25
 SHARE_FLOOR = 1e-4
 MAX_DISCRETE = 10
-DECILES = [i / 10 for i in range(11)]
+# Decile positions 0, 0.1, ..., 1 as an evenly spaced grid start + i * step, the
+# way array libraries build them (0.30000000000000004, 0.6000000000000001, ...).
+DECILES = [0.0 + i * 0.1 if i < 10 else 1.0 for i in range(11)]
 COVERAGE_WATCH = 0.10
 COVERAGE_ACT = 0.25
 
@@ -34,6 +36,38 @@ def psi_status(psi: Column) -> Column:
     )
 
 
+def exact_quantiles(counts: DataFrame, keys: list[str], qs: list[float]) -> DataFrame:
+    """Linearly interpolated quantiles per group from value counts, as an array ``q``.
+
+    Position ``q * (n - 1)`` splits into an order-statistic index ``i`` and a
+    fraction ``t``; the result is ``a + (b - a) * t`` for ``t < 0.5`` and
+    ``b - (b - a) * (1 - t)`` otherwise, with ``a``, ``b`` the order statistics at
+    ``i`` and ``i + 1``.  Order statistics come from running counts over the
+    distinct values, so ties cost nothing.
+    """
+    group = Window.partitionBy(*keys)
+    ordered = group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.where(F.col("value").isNotNull()).select(
+        *keys, "value", F.sum("c").over(ordered).alias("upto"), F.sum("c").over(group).alias("n")
+    )
+    aggs = []
+    for j, q in enumerate(qs):
+        pos = F.lit(float(q)) * (F.col("n") - 1).cast("double")
+        i = F.floor(pos)
+        nxt = F.least(i + 1, F.col("n") - 1)
+        aggs += [
+            F.min(F.when(F.col("upto") > i, F.col("value"))).alias(f"a{j}"),
+            F.min(F.when(F.col("upto") > nxt, F.col("value"))).alias(f"b{j}"),
+            F.first(pos - i).alias(f"t{j}"),
+        ]
+    stats = ranked.groupBy(*keys).agg(*aggs)
+    out = []
+    for j in range(len(qs)):
+        a, b, t = F.col(f"a{j}"), F.col(f"b{j}"), F.col(f"t{j}")
+        out.append(F.when(t < 0.5, a + (b - a) * t).otherwise(b - (b - a) * (F.lit(1.0) - t)))
+    return stats.select(*keys, F.array(*out).alias("q"))
+
+
 def _edges_from_quantiles(q: Column) -> Column:
     d = F.array_sort(F.array_distinct(q))
     return F.when(F.size(d) > 2, F.slice(d, 2, F.size(d) - 2)).otherwise(F.array().cast("array<double>"))
@@ -53,9 +87,7 @@ def reference_bins(ref_long: DataFrame, ref_keys: list[str], approx_accuracy: in
             F.percentile_approx("value", DECILES, approx_accuracy).alias("q")
         )
     else:
-        quant = counts.groupBy(*k).agg(
-            F.percentile(F.col("value"), F.array(*[F.lit(p) for p in DECILES]), F.col("c")).alias("q")
-        )
+        quant = exact_quantiles(counts, k, DECILES)
     info = (
         counts.groupBy(*k)
         .agg(F.sum("c").alias("ref_total"), F.count("value").alias("n_distinct"))
