@@ -130,3 +130,16 @@ SELECT fm.snapshot_date, fm.feature_rows, coalesce(sm.scored_rows, 0) AS scored_
          AND coalesce(sm.duplicate_loan_ids, 0) = 0 AS passed
 FROM fm LEFT JOIN sm USING (snapshot_date)
 """
+
+ROC_CURVE = f"""
+WITH m AS ({MATURED_COHORTS}),
+cnt AS (SELECT cohort_month, count(*) FILTER (WHERE label = 1) AS npos,
+               count(*) FILTER (WHERE label = 0) AS nneg FROM m GROUP BY cohort_month),
+thr AS (SELECT DISTINCT cohort_month, model_predictions AS threshold FROM m)
+SELECT t.cohort_month, t.threshold,
+       CASE WHEN c.npos > 0 THEN (SELECT count(*) FROM m WHERE m.cohort_month = t.cohort_month
+                                  AND m.label = 1 AND m.model_predictions >= t.threshold) / c.npos END AS tpr,
+       CASE WHEN c.nneg > 0 THEN (SELECT count(*) FROM m WHERE m.cohort_month = t.cohort_month
+                                  AND m.label = 0 AND m.model_predictions >= t.threshold) / c.nneg END AS fpr
+FROM thr t JOIN cnt c USING (cohort_month)
+"""

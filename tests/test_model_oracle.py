@@ -23,6 +23,7 @@ CASES = [
     ("score_checks", monitoring.score_checks, monitoring_sql.SCORE_CHECKS),
     ("matured_cohorts", monitoring.matured_cohorts, monitoring_sql.MATURED_COHORTS),
     ("auc_ks_by_cohort", monitoring.auc_ks_by_cohort, monitoring_sql.AUC_KS_BY_COHORT),
+    ("roc_curve", monitoring.roc_curve, monitoring_sql.ROC_CURVE),
     ("cohort_performance", monitoring.cohort_performance, monitoring_sql.COHORT_PERFORMANCE),
     ("performance_status", monitoring.performance_status, monitoring_sql.PERFORMANCE_STATUS),
 ]
