@@ -161,3 +161,33 @@ DESCRIBE_FEATURES = f"WITH t AS ({TRAINING_SET_2024_06_01} AND f.snapshot_date <
         quantile_cont({c}, 0.95) AS p95, quantile_cont({c}, 0.99) AS p99 FROM t"""
     for c in DESCRIBE_INPUTS
 )
+
+_FLAG_INPUTS = [
+    "credit_mix_good", "credit_mix_standard", "credit_mix_bad", "payment_of_min_amount_yes",
+    "payment_of_min_amount_no", "payment_of_min_amount_nm", "spend_high", "spend_low",
+    "payment_small", "payment_medium", "payment_large",
+]
+
+
+def _fit_numeric(c: str) -> str:
+    clip = f"(CASE WHEN t.{c} IS NULL THEN NULL ELSE least(greatest(t.{c}, s1.lo), s1.hi) END)"
+    return f"""SELECT '{c}' AS feature, s1.lo AS lower, s1.hi AS upper, s2.med AS median, s3.m AS mean,
+        CASE WHEN s3.sd = 0 THEN 1.0 ELSE s3.sd END AS scale
+    FROM (SELECT quantile_cont({c}, 0.01) AS lo, quantile_cont({c}, 0.99) AS hi FROM t) s1,
+         (SELECT quantile_cont({clip}, 0.5) AS med FROM t, (SELECT quantile_cont({c}, 0.01) AS lo,
+                 quantile_cont({c}, 0.99) AS hi FROM t) s1) s2,
+         (SELECT avg(coalesce({clip}, s2.med)) AS m, stddev_pop(coalesce({clip}, s2.med)) AS sd
+          FROM t, (SELECT quantile_cont({c}, 0.01) AS lo, quantile_cont({c}, 0.99) AS hi FROM t) s1,
+               (SELECT quantile_cont({c}, 0.5) AS med FROM t) s2) s3"""
+
+
+def _fit_flag(c: str) -> str:
+    return f"""SELECT '{c}' AS feature, CAST(NULL AS DOUBLE) AS lower, CAST(NULL AS DOUBLE) AS upper,
+        CAST(quantile_cont({c}, 0.5) AS DOUBLE) AS median, 0.0 AS mean, 1.0 AS scale FROM t"""
+
+
+# Caps, medians and standardisation of the 51 default inputs over the train rows of run 2024-06-01.
+PREPROCESSOR_FIT = (
+    f"WITH t AS ({TRAINING_SET_2024_06_01} AND f.snapshot_date <= DATE '2023-10-01')\n"
+    + " UNION ALL ".join([_fit_numeric(c) for c in DESCRIBE_INPUTS] + [_fit_flag(c) for c in _FLAG_INPUTS])
+)

@@ -19,6 +19,7 @@ CASES = [
     ("cohort_profile", modeling.cohort_profile, modeling_sql.COHORT_PROFILE),
     ("temporal_split", modeling.temporal_split, modeling_sql.TEMPORAL_SPLIT),
     ("describe_features", modeling.describe_features, modeling_sql.DESCRIBE_FEATURES),
+    ("preprocessor_fit", modeling.preprocessor_fit, modeling_sql.PREPROCESSOR_FIT),
     ("batch_scoring", monitoring.batch_scoring, monitoring_sql.BATCH_SCORING),
     ("score_checks", monitoring.score_checks, monitoring_sql.SCORE_CHECKS),
     ("matured_cohorts", monitoring.matured_cohorts, monitoring_sql.MATURED_COHORTS),
