@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,11 @@ def warehouse_root(spark: SparkSession, data_dir: str | None = None) -> str:
     return root
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder of its own, not made yet, under the shared checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Broadcast ``df`` when a count proves it small; otherwise leave it to a shuffle join."""
     if df.limit(max_rows + 1).count() <= max_rows:
