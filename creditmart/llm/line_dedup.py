@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.llm.text import filled, hash_pair, normal_line
+from creditmart.session import cut_lineage
 
 
 def drop_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_docs: int = 10) -> DataFrame:
@@ -30,7 +31,8 @@ def drop_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
         h1, h2 = hash_pair("line")
         return lines.where("line <> ''").select(*columns, h1.alias("h1"), h2.alias("h2"))
 
-    shared = (
+    # Stored first: a join of stored rows can split the positions of a very common line among tasks.
+    shared = cut_lineage(
         hashed(rows.select(F.explode(F.array_distinct(keys)).alias("line")))
         .groupBy("h1", "h2")
         .count()
