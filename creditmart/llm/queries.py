@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditmart.llm import classifier, code_search, line_dedup, mixing, packing, quality_rules, secrets, simhash, token_counts
+from creditmart.session import cut_lineage
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,7 +45,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed(docs: DataFrame) -> DataFrame:
     """Placement of every piece, with a checksum in place of its ids, so that little is stored and shuffled."""
     pieces = packing.token_pieces(docs, tokenizer("word_bpe_49k.json"), size=4096, end_id=1)
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), size=4096)
+    return packing.pack(cut_lineage(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))), size=4096)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
