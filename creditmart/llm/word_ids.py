@@ -7,17 +7,18 @@ words' ids in turn.  Each distinct word is encoded once and then looked up.
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
-import regex
 from tokenizers import Tokenizer
 
-# Words of these characters are already in normal form and have simple lower case;
-# special tokens hold "<|".
-PLAIN = regex.compile(r"(?!.*<\|)[!-~À-ÖØ-öø-ÿ]+")
+# Words of these characters are already in normal form and have simple lower case.
+PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+LETTERS = "a-zß-öø-ÿ"  # of such words in lower case
+SPECIAL = "<|"  # starts the special tokens
 END = "</w>"
-# Words kept with their ids; the table starts again when it is full.
+# Words, and parts of words, kept with their ids; a table starts again when it is full.
 REMEMBERED = 400_000
 
 
@@ -28,24 +29,28 @@ class WordEncoder:
         with open(tokenizer_file, encoding="utf-8") as f:
             spec = json.load(f)
         self.full = Tokenizer.from_str(json.dumps(spec))
-        self.part = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        # The same merges for words that are lower-cased and split already.
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.part = re.compile(pattern.replace(r"\p{L}", LETTERS).replace(r"\p{N}", "0-9"))
+        # The same merges for parts that are lower-cased and split already.
         spec["normalizer"], spec["pre_tokenizer"]["pretokenizers"][0] = None, {"type": "WhitespaceSplit"}
         self.merges = Tokenizer.from_str(json.dumps(spec))
         self.ends = np.zeros(self.full.get_vocab_size(), bool)
         self.ends[[i for token, i in self.full.get_vocab().items() if token.endswith(END)]] = True
         self.ids: dict[str, bytes] = {"": b""}
+        self.parts: dict[str, bytes] = {}
 
     def learn(self, words: list[str]) -> None:
-        """Encode the words and keep their ids."""
-        plain = [w for w in words if PLAIN.fullmatch(w)]
+        """Encode the words and keep their ids.  Words share parts: letters without case and marks."""
+        plain = [w for w in words if PLAIN.fullmatch(w) and SPECIAL not in w]
         parts = [self.part.findall(w.lower()) for w in plain]
-        joined = " ".join(p for found in parts for p in found)
-        ids = np.array(self.merges.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])
-        bounds = (4 * ends[np.cumsum([0, *map(len, parts)])]).tolist()
-        data = ids.tobytes()
-        self.ids.update((w, data[a:b]) for w, a, b in zip(plain, bounds, bounds[1:]))
+        if len(self.parts) > REMEMBERED:
+            self.parts = {}
+        if new := list({p for found in parts for p in found}.difference(self.parts)):
+            ids = np.array(self.merges.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
+            bounds = [0, *(4 * np.flatnonzero(self.ends[ids]) + 4).tolist()]
+            data = ids.tobytes()
+            self.parts.update((p, data[a:b]) for p, a, b in zip(new, bounds, bounds[1:]))
+        self.ids.update((w, b"".join(map(self.parts.__getitem__, found))) for w, found in zip(plain, parts))
         if rest := list(set(words).difference(plain)):
             for w, found in zip(rest, self.full.encode_batch_fast(rest, add_special_tokens=False)):
                 self.ids[w] = np.array(found.ids, "<u4").tobytes()
