@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmart.operators.features import ENGINEERED_COLS, FLAG_COLS
-from creditmart.session import small
 from creditmart.sources.tables import FE_COLS
 
 # The 20 base numeric inputs, in model order.
@@ -61,10 +60,10 @@ def training_sets(labels: DataFrame, features: DataFrame, runs: DataFrame, lag:
     rows = features.join(lab, "loan_id", "inner")
     months = features.select("snapshot_date").distinct()
     pairs = months.join(
-        small(runs.select("run_date", "model_version")),
+        F.broadcast(runs.select("run_date", "model_version")),
         F.col("snapshot_date") <= F.add_months(F.col("run_date"), -lag),
     )
-    return rows.join(small(pairs), "snapshot_date", "inner").where(F.col("label_date") <= F.col("run_date"))
+    return rows.join(F.broadcast(pairs), "snapshot_date", "inner").where(F.col("label_date") <= F.col("run_date"))
 
 
 def split_column(calendar_row) -> F.Column:

@@ -8,35 +8,30 @@ origination key is expanded to its ``months`` prior months and joined on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditmart.session import cut_lineage
 from creditmart.sources.tables import FE_COLS
 
-# Fixed category lists of the one-hot flags (column name is source_value in lower case).
-OCCUPATIONS = [
-    "Accountant", "Architect", "Developer", "Doctor", "Engineer",
-    "Entrepreneur", "Journalist", "Lawyer", "Manager", "Mechanic",
-    "Media_Manager", "Musician", "Scientist", "Teacher", "Writer",
+# 0/1 flags: the column read, the prefix of the flag names, the pattern that a value must match
+# with the value in place of ``{}``, and the values.
+FLAGS = [
+    ("Occupation", "occupation", r"\A{}\z", [
+        "Accountant", "Architect", "Developer", "Doctor", "Engineer",
+        "Entrepreneur", "Journalist", "Lawyer", "Manager", "Mechanic",
+        "Media_Manager", "Musician", "Scientist", "Teacher", "Writer",
+    ]),
+    ("Credit_Mix", "credit_mix", r"\A{}\z", ["Good", "Standard", "Bad"]),
+    ("Payment_of_Min_Amount", "payment_of_min_amount", r"\A{}\z", ["Yes", "No", "NM"]),
+    ("Payment_Behaviour", "spend", r"\A{}_spent", ["High", "Low"]),
+    ("Payment_Behaviour", "payment", "{}_value", ["Small", "Medium", "Large"]),
 ]
-CREDIT_MIX = ["Good", "Standard", "Bad"]
-MIN_PAYMENT = ["Yes", "No", "NM"]
-ONE_HOT = {
-    "Occupation": OCCUPATIONS,
-    "Credit_Mix": CREDIT_MIX,
-    "Payment_of_Min_Amount": MIN_PAYMENT,
-}
-# Payment_Behaviour patterns: spend level by prefix, payment size by substring.
-SPEND_LEVELS = ["High", "Low"]
-PAYMENT_SIZES = ["Small", "Medium", "Large"]
+FLAG_RULES = {f"{prefix}_{v.lower()}": (column, pattern.format(v)) for column, prefix, pattern, values in FLAGS for v in values}
+FLAG_COLS = list(FLAG_RULES)
 
 PII_COLS = ["Name", "SSN"]
 
-FLAG_COLS = (
-    [f"{src.lower()}_{v.lower()}" for src, vals in ONE_HOT.items() for v in vals]
-    + [f"spend_{lvl.lower()}" for lvl in SPEND_LEVELS]
-    + [f"payment_{size.lower()}" for size in PAYMENT_SIZES]
-)
 ENGINEERED_COLS = ["num_fin_products", "emi_to_salary", "debt_to_salary"]
 
 
@@ -86,29 +81,9 @@ def join_profile(attributes: DataFrame, financials: DataFrame) -> DataFrame:
     return attrs.join(fins, ["Customer_ID", "snapshot_date"], "inner")
 
 
-def one_hot_flags(df: DataFrame) -> list:
-    """0/1 flags from fixed category lists and Payment_Behaviour patterns; NULL gives 0."""
-    out = []
-    for src, vals in ONE_HOT.items():
-        for v in vals:
-            out.append(
-                F.when(F.col(src) == F.lit(v), 1).otherwise(0).cast("int").alias(f"{src.lower()}_{v.lower()}")
-            )
-    for lvl in SPEND_LEVELS:
-        out.append(
-            F.when(F.col("Payment_Behaviour").startswith(f"{lvl}_spent"), 1)
-            .otherwise(0)
-            .cast("int")
-            .alias(f"spend_{lvl.lower()}")
-        )
-    for size in PAYMENT_SIZES:
-        out.append(
-            F.when(F.col("Payment_Behaviour").contains(f"{size}_value"), 1)
-            .otherwise(0)
-            .cast("int")
-            .alias(f"payment_{size.lower()}")
-        )
-    return out
+def pattern_flags(rules: dict[str, tuple[str, str]]) -> list[Column]:
+    """A 0/1 column for each name: whether the column matches the pattern.  Null gives 0."""
+    return [F.coalesce(F.col(column).rlike(pattern), F.lit(False)).cast("int").alias(name) for name, (column, pattern) in rules.items()]
 
 
 def safe_ratio(num: str, den: str):
@@ -134,9 +109,11 @@ def feature_store(
     originations = merged_loans.where(
         (F.col("mob") == 0) & F.col("Customer_ID").isNotNull()
     ).select("loan_id", "Customer_ID", "snapshot_date")
-    base = profile.join(originations, ["Customer_ID", "snapshot_date"], "inner")
     history = clickstream_lookback(originations, clickstream, lookback)
-    with_hist = base.join(history, ["Customer_ID", "snapshot_date"], "left")
+    # Stored before the loans join it: Spark splits a customer with very many loans only where
+    # both sides of a join come straight from a shuffle.
+    monthly = cut_lineage(profile.join(history, ["Customer_ID", "snapshot_date"], "left"))
+    with_hist = originations.join(monthly, ["Customer_ID", "snapshot_date"], "inner")
     fin_cols = [c for c in financials.columns if c not in ("Customer_ID", "snapshot_date")]
     months_used = F.coalesce(F.col("clickstream_months_used"), F.lit(0)).cast("int")
     return with_hist.select(
@@ -154,5 +131,5 @@ def feature_store(
         ),
         safe_ratio("Total_EMI_per_month", "Monthly_Inhand_Salary").cast("double").alias("emi_to_salary"),
         safe_ratio("Outstanding_Debt", "Monthly_Inhand_Salary").cast("double").alias("debt_to_salary"),
-        *one_hot_flags(with_hist),
+        *pattern_flags(FLAG_RULES),
     )

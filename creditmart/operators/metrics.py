@@ -67,7 +67,7 @@ def roc_points(
 
 
 def roc_curve(df: DataFrame, label: str = "label", score: str = "model_predictions", by=None) -> DataFrame:
-    """True- and false-positive rate at each distinct score threshold; NULL rate for a missing class."""
+    """True- and false-positive rate at each distinct score threshold, highest first; NULL rate for a missing class."""
     keys = _as_list(by)
     pts = roc_points(df, label, score, keys)
     return pts.select(
@@ -75,7 +75,7 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "model_predictio
         "threshold",
         F.when(F.col("P") > 0, F.col("cum_pos") / F.col("P")).alias("tpr"),
         F.when(F.col("N") > 0, F.col("cum_neg") / F.col("N")).alias("fpr"),
-    )
+    ).orderBy(*keys, F.desc("threshold"))
 
 
 def auc_ks(df: DataFrame, label: str = "label", score: str = "model_predictions", by=None) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from creditmart.functions.formatting import short_decimal
 from creditmart.operators.drift import PSI_ACT, psi_status, worst_status
 from creditmart.operators.metrics import auc_ks
-from creditmart.session import small
 
 AUC_GAP_WATCH = 0.05
 AUC_GAP_ACT = 0.08
@@ -50,7 +49,7 @@ def cohort_performance(matured: DataFrame, registry: DataFrame) -> DataFrame:
         F.min("cohort_month").alias("cohort_month"), F.avg(F.col("label").cast("double")).alias("bad_rate")
     )
     metrics = auc_ks(matured, "label", "model_predictions", "snapshot_date")
-    expected = small(registry.select(F.col("model_version").alias("scoring_model_version"), F.col("test_auc").alias("expected_auc")))
+    expected = registry.select(F.col("model_version").alias("scoring_model_version"), F.col("test_auc").alias("expected_auc"))
     return (
         base.join(version, "snapshot_date")
         .join(metrics, "snapshot_date")

@@ -78,7 +78,7 @@ def approx_quantiles(df: DataFrame, cols: list[str], qs: list[float], accuracy:
     long = _stack(df.agg(*aggs), cols, ["values", "n"])
     return long.select(
         "feature",
-        F.posexplode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("values").alias("value"))).alias(
+        F.posexplode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.coalesce("values", F.array_repeat(F.lit(None).cast("double"), len(qs))).alias("value"))).alias(
             "i", "qv"
         ),
         "n",

@@ -17,8 +17,8 @@ def loan_feed_quality(loans: DataFrame, lateness_days: int = 7) -> DataFrame:
     """
     cols = loans.columns
     amounts = ["installment_num", "loan_amt", "due_amt", "paid_amt", "overdue_amt", "balance"]
-    late = F.unix_seconds("received_at") > (
-        (F.unix_date("snapshot_date").cast("long") + lateness_days) * 86400
+    late = F.unix_micros("received_at") > (
+        (F.unix_date("snapshot_date").cast("long") + lateness_days) * 86_400_000_000
     )
     flagged = loans.select(
         *cols,

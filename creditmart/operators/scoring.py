@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.operators.preprocess import InputStats, stats_from_rows
-from creditmart.session import SMALL_TABLE_ROWS, small
 
 
 @dataclass(frozen=True)
@@ -40,16 +39,14 @@ class LinearModel:
 
 
 def load_models(registry: DataFrame, coefficients: DataFrame, versions: list[str] | None = None) -> dict[str, LinearModel]:
-    """Read the stored models of ``versions`` (all when None); raises when the artefacts are unexpectedly large."""
+    """Read the stored models of ``versions`` (all when None)."""
     coefs = coefficients
     regs = registry
     if versions is not None:
         coefs = coefs.where(F.col("model_version").isin(versions))
         regs = regs.where(F.col("model_version").isin(versions))
-    coef_rows = coefs.limit(SMALL_TABLE_ROWS + 1).collect()
-    if len(coef_rows) > SMALL_TABLE_ROWS:
-        raise ValueError("model coefficient table is larger than a model store should be")
-    reg_rows = regs.select("model_version", "intercept").limit(SMALL_TABLE_ROWS + 1).collect()
+    coef_rows = coefs.collect()
+    reg_rows = regs.select("model_version", "intercept").collect()
     intercepts = {r["model_version"]: r["intercept"] for r in reg_rows}
     by_version: dict[str, list] = {}
     for r in coef_rows:
@@ -88,7 +85,7 @@ def model_parameters(registry: DataFrame, coefficients: DataFrame, inputs: list[
     """One row per model version: intercept and, per candidate input, a struct of its parameters.
 
     The struct is NULL for inputs the version does not use.  The table has one
-    row per version, so it is broadcast into scoring joins after a size check.
+    row per version.
     """
     per_input = coefficients.groupBy("model_version").pivot("feature", inputs).agg(
         F.first(F.struct(*[F.col(c).alias(c) for c in PARAM_FIELDS]))
@@ -101,15 +98,13 @@ def model_parameters(registry: DataFrame, coefficients: DataFrame, inputs: list[
 
 def candidate_inputs(coefficients: DataFrame) -> list[str]:
     """Distinct input names of the stored models (a short list)."""
-    rows = coefficients.select("feature").distinct().limit(SMALL_TABLE_ROWS + 1).collect()
-    if len(rows) > SMALL_TABLE_ROWS:
-        raise ValueError("model coefficient table names more inputs than a model store should")
+    rows = coefficients.select("feature").distinct().collect()
     return sorted(r["feature"] for r in rows)
 
 
 def attach_parameters(rows: DataFrame, params: DataFrame) -> DataFrame:
-    """Join each row to its version's parameters (broadcast when the table is proven small)."""
-    return rows.join(small(params), "model_version", "left")
+    """Join each row to its version's parameters ; Spark chooses how by the table's size."""
+    return rows.join(params, "model_version", "left")
 
 
 def z_from_parameters(name: str, available: set[str]) -> Column:
@@ -146,7 +141,7 @@ def score_with_schedule(features: DataFrame, schedule: DataFrame, params: DataFr
     ``schedule`` maps snapshot_date to model_version (one row per month); months
     without a champion are not scored.  ``params`` comes from ``model_parameters``.
     """
-    live = small(schedule.where(F.col("model_version").isNotNull()))
+    live = F.broadcast(schedule.where(F.col("model_version").isNotNull()))  # a row for each month
     rows = attach_parameters(features.join(live, "snapshot_date", "inner"), params)
     margin = margin_from_parameters(inputs, set(features.columns))
     return rows.select(
@@ -168,7 +163,7 @@ def score_with_version(features: DataFrame, model: LinearModel, keep: list[str])
 
 def score_checks(features: DataFrame, scores: DataFrame, schedule: DataFrame) -> DataFrame:
     """Per scored month: rows in and out, missing scores, repeated loan ids and a pass flag."""
-    live = small(schedule.where(F.col("model_version").isNotNull()).select("snapshot_date"))
+    live = F.broadcast(schedule.where(F.col("model_version").isNotNull()).select("snapshot_date"))  # a row for each month
     feature_rows = features.join(live, "snapshot_date").groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("feature_rows")
     )

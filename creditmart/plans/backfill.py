@@ -65,10 +65,17 @@ def bronze_snapshot_ingest(spark: SparkSession, data_dir: str, start=DEFAULT_STA
     return ingest_bronze(ws, python_months(start, end))
 
 
+# Logged in place of a table's name once a whole run is done.
+RUN_DONE = "(run)"
+
+
 def _finished(spark: SparkSession, progress_path: str) -> list:
-    """(table_name, snapshot_date) pairs recorded as finished; none when no run has started."""
+    """(table_name, snapshot_date) pairs that an unfinished run has done; none when the last run was completed."""
     try:
         log = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path)
+        last = log.where(F.col("table_name") == RUN_DONE).agg(F.max("finished_at")).first()[0]
+        if last is not None:
+            log = log.where(F.col("finished_at") > F.lit(last))
         return log.select("table_name", "snapshot_date").distinct().collect()
     except AnalysisException:
         return []
@@ -90,7 +97,9 @@ def _backfill_tables(ws: Workspace) -> list[tuple[str, DataFrame, str]]:
 
 
 def monthly_backfill(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Bronze, silver, merged loans, labels and features for a range of months, resumable.
+    """Bronze, silver, merged loans, labels and features for a range of months.
+
+    A run replaces all its months.  One that was stopped is resumed where it stopped.
 
     Returns rows written per table and month (0 for empty months).
     """
@@ -110,8 +119,10 @@ def monthly_backfill(spark: SparkSession, data_dir: str, start=DEFAULT_START, en
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         finished = [(name, m, int(counts.get(m, 0)), now) for m in todo]
         spark.createDataFrame(finished, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(progress_path)
+    ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    spark.createDataFrame([(RUN_DONE, months[-1], 0, ended)], PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(progress_path)
     log = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path)
-    latest = log.where(F.col("snapshot_date").isin(months)).groupBy("table_name", "snapshot_date").agg(
+    latest = log.where(F.col("snapshot_date").isin(months) & (F.col("table_name") != RUN_DONE)).groupBy("table_name", "snapshot_date").agg(
         F.max_by("rows", "finished_at").alias("rows")
     )
     return latest.select("table_name", "snapshot_date", F.col("rows").cast("long").alias("rows"))

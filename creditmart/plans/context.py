@@ -114,10 +114,10 @@ class ModelWorkspace(Workspace):
 
     @cached_property
     def schedule(self) -> DataFrame:
-        """Live champion of every month of the loan feed."""
+        """Live champion of every month of the loan feed, stored as its few rows."""
         from creditmart.operators.champions import champion_schedule
 
-        return champion_schedule(self.inputs.promotions, self.month_spine)
+        return cut_lineage(champion_schedule(self.inputs.promotions, self.month_spine))
 
     @cached_property
     def promoted_runs(self) -> DataFrame:

@@ -51,10 +51,10 @@ def loan_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_store(spark: SparkSession, data_dir: str, dpd: int = 30, mob: int = 6) -> DataFrame:
-    """Labels at month on book ``mob``; every run month is rewritten, empty months included."""
+    """Labels at month on book ``mob``, of every month that has any; the stored table is replaced."""
     ws = Workspace(spark, data_dir)
     labels = ln.label_store(ws.merged_loans, dpd, mob)
-    return ws.write(labels, "label_store", ws.run_months)
+    return ws.write(labels, "label_store")
 
 
 def cohort_bad_rate_m6(spark: SparkSession, data_dir: str) -> DataFrame:

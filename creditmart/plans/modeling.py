@@ -13,6 +13,7 @@ from creditmart.operators import champions as ch
 from creditmart.operators import datasets as ds
 from creditmart.operators import preprocess as pp
 from creditmart.plans.context import ModelWorkspace
+from creditmart.session import cut_lineage
 
 DEFAULT_RUN = "2024-06-01"
 FIRST_RUN = "2023-09-01"
@@ -47,9 +48,11 @@ def temporal_split(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN) ->
 
 
 def split_summary(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN) -> DataFrame:
-    """Rows, months and bad rate per split; empty when the split is broken."""
-    ws = ModelWorkspace(spark, data_dir)
-    return ds.split_summary(ws.split_rows(run_date))
+    """Rows, months and bad rate per split; raises when the split is broken."""
+    rows = ModelWorkspace(spark, data_dir).split_rows(run_date)
+    summary = cut_lineage(ds.split_summary(rows))
+    ds.check_split(summary.collect(), rows.count())
+    return summary
 
 
 def cohort_profile(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN) -> DataFrame:

@@ -16,7 +16,7 @@ from creditmart.operators import scoring as sc
 from creditmart.operators.champions import champion_schedule
 from creditmart.operators.datasets import training_sets
 from creditmart.plans.context import ModelWorkspace
-from creditmart.session import cut_lineage, small
+from creditmart.session import cut_lineage
 
 
 class MonitoringWorkspace(ModelWorkspace):
@@ -57,7 +57,7 @@ class MonitoringWorkspace(ModelWorkspace):
     @property
     def current_rows(self) -> DataFrame:
         """Feature rows of scored months with their live champion."""
-        live = small(self.schedule.where(F.col("model_version").isNotNull()))
+        live = F.broadcast(self.schedule.where(F.col("model_version").isNotNull()))
         return self.stored_features.join(live, "snapshot_date", "inner")
 
     def feature_psi(self, approx_accuracy: int | None = None) -> DataFrame:
@@ -286,7 +286,7 @@ def champion_rescore_test(spark: SparkSession, data_dir: str, lag: int = 6, test
     runs = (
         promos.select("run_date")
         .distinct()
-        .join(small(first_promo), F.col("run_date") > F.col("first_promotion"))
+        .join(F.broadcast(first_promo), F.col("run_date") > F.col("first_promotion"))
         .select("run_date", F.add_months("run_date", -1).alias("snapshot_date"))
     )
     champs = champion_schedule(promos, runs.select("snapshot_date"))

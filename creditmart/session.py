@@ -1,4 +1,4 @@
-"""Session-level helpers: storage roots, checkpoints and size-checked broadcasts.
+"""Session-level helpers: storage roots and checkpoints.
 
 Jobs never change session settings.  The only exception is
 ``ensure_checkpoint_dir``: when the session names no ``spark.checkpoint.dir``
@@ -14,16 +14,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 WAREHOUSE_CONF = "spark.creditmart.warehouse"
 
-# Model tables (registry, coefficients, promotion log, per-month champion
-# schedules) hold one row per training run, version input or month.  They are
-# broadcast only when a count shows them under this bound.
-SMALL_TABLE_ROWS = 100_000
-
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session."""
@@ -72,13 +66,6 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Broadcast ``df`` when a count proves it small; otherwise leave it to a shuffle join."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return the stored copy."""
     ensure_checkpoint_dir(df.sparkSession)

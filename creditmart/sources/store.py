@@ -12,6 +12,7 @@ import os
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,19 +31,29 @@ def _as_dates(months: Iterable) -> list[dt.date]:
     return sorted(set(out))
 
 
+def stored_months(spark: SparkSession, path: str) -> list[dt.date]:
+    """Months that the table at ``path`` has rows for; none if there is no table yet."""
+    try:
+        stored = spark.read.schema(f"{PARTITION_COL} date").parquet(path)
+        return _as_dates(r[0] for r in stored.distinct().collect())
+    except AnalysisException:
+        return []
+
+
 def write_snapshot(df: DataFrame, path: str, months: Iterable | None = None) -> list[dt.date]:
     """Replace the given months of the table at ``path`` with the rows of ``df``.
 
     Rows dated outside ``months`` are not written.  Months in ``months`` with no
-    rows are replaced by an empty partition.  With ``months=None`` every month
-    present in ``df`` is replaced.  Returns the months that received rows.
+    rows are replaced by an empty partition.  With ``months=None`` the whole table is
+    replaced: stored months that ``df`` lacks are emptied too.  Returns the months that
+    received rows.
     """
     spark = df.sparkSession
     if months is not None:
         month_list = _as_dates(months)
         df = df.where(F.col(PARTITION_COL).isin(month_list))
     else:
-        month_list = None
+        month_list = stored_months(spark, path)
     seen = Observation(f"months-{uuid.uuid4().hex[:8]}")
     observed = df.observe(seen, F.collect_set(PARTITION_COL).alias("months"))
     (
@@ -52,16 +63,15 @@ def write_snapshot(df: DataFrame, path: str, months: Iterable | None = None) ->
         .parquet(path)
     )
     written = _as_dates(seen.get.get("months") or [])
-    if month_list is not None:
-        empty_schema = T.StructType([f for f in df.schema.fields if f.name != PARTITION_COL])
-        for month in sorted(set(month_list) - set(written)):
-            # Overwriting the month's folder with no rows empties that month only.
-            (
-                spark.createDataFrame([], empty_schema)
-                .coalesce(1)
-                .write.mode("overwrite")
-                .parquet(os.path.join(path, f"{PARTITION_COL}={month.isoformat()}"))
-            )
+    empty_schema = T.StructType([f for f in df.schema.fields if f.name != PARTITION_COL])
+    for month in sorted(set(month_list) - set(written)):
+        # Overwriting the month's folder with no rows empties that month only.
+        (
+            spark.createDataFrame([], empty_schema)
+            .coalesce(1)
+            .write.mode("overwrite")
+            .parquet(os.path.join(path, f"{PARTITION_COL}={month.isoformat()}"))
+        )
     return written
 
 
