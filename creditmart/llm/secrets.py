@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.llm.text import filled
+from creditmart.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,8 @@ def findings(files: DataFrame, ledger: DataFrame, text: str = "text", rules: tup
     Findings of rule versions other than those given are left out.  A null text is read as
     empty; a version without findings has an empty list.
     """
-    found = ledger.where(F.size("spans") > 0).groupBy("blob").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    # Stored first: a join of stored rows can split a content with very many paths among tasks.
+    found = cut_lineage(ledger.where(F.size("spans") > 0).groupBy("blob").agg(F.flatten(F.collect_list("spans")).alias("spans")))
     names = F.array(*(F.lit(r.name) for r in rules))
     rank = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), F.array_position(names, F.concat_ws(":", s["kind"], s["version"])).alias("rule"), s.alias("span")))
     ordered = F.transform(F.array_sort(F.filter(rank, lambda r: r["rule"] > 0)), lambda r: r["span"])
