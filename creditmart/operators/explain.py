@@ -52,9 +52,9 @@ def _lit(v):
     return F.lit(None).cast("double") if v is None else F.lit(float(v))
 
 
-def linear_contributions(wide: DataFrame, model: LinearModel, keep: list[str], means: dict) -> DataFrame:
-    """Per explained row and input: z, contribution = coef * (z - mean z) and the shared base."""
-    entries = F.array(
+def contribution_entries(model: LinearModel, means: dict) -> F.Column:
+    """Array with an entry for each input of a row: z and contribution = coef * (z - mean z)."""
+    return F.array(
         *[
             F.struct(
                 F.lit(s.feature).alias("feature"),
@@ -65,19 +65,21 @@ def linear_contributions(wide: DataFrame, model: LinearModel, keep: list[str], m
             for s, c in zip(model.inputs, model.coefficients)
         ]
     )
+
+
+def linear_contributions(wide: DataFrame, model: LinearModel, keep: list[str], means: dict) -> DataFrame:
+    """Per explained row and input: z, contribution and the shared base."""
+    entries = contribution_entries(model, means)
     return wide.select(*keep, F.inline(entries)).withColumn("base", _lit(base_value(model, means)))
 
 
 def additivity(wide: DataFrame, model: LinearModel, means: dict, tolerance: float = 1e-6) -> DataFrame:
-    """Rows explained and the largest gap between base + contributions and the model's log-odds."""
-    total = _lit(base_value(model, means))
-    margin = F.lit(float(model.intercept))
-    for s, c in zip(model.inputs, model.coefficients):
-        z = F.col(f"z__{s.feature}")
-        total = total + F.lit(float(c)) * (z - _lit(means[s.feature]))
-        margin = margin + F.lit(float(c)) * z
+    """Rows explained and the largest gap between base + contributions and ``margin``, the scored log-odds."""
+    total = F.aggregate(
+        contribution_entries(model, means), _lit(base_value(model, means)), lambda done, entry: done + entry["contribution"]
+    )
     return (
-        wide.select(F.abs(total - margin).alias("gap"))
+        wide.select(F.abs(total - F.col("margin")).alias("gap"))
         .agg(F.count(F.lit(1)).cast("long").alias("rows"), F.max("gap").alias("max_abs_gap"))
         .select("rows", "max_abs_gap", F.coalesce(F.col("max_abs_gap") < tolerance, F.lit(True)).alias("passed"))
     )

@@ -8,10 +8,10 @@ merged in any order, and merging a batch twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditmart.functions.dates import is_first_of_month
+from creditmart.functions.dates import SECONDS_PER_DAY, is_first_of_month, midnight_utc_seconds
 from creditmart.operators.silver import (
     DERIVED_LOAN_COLS,
     LOAN_COLS,
@@ -90,6 +90,53 @@ def cohort_bad_rate(labels: DataFrame, mob: int = 6) -> DataFrame:
     )
 
 
+def delinquency_transitions(merged_loans: DataFrame) -> DataFrame:
+    """Roll rates: loans and balance by installments missed in one month and in the next.
+
+    A report whose loan has none exactly one month later is in no pair.  ``rate`` is the share
+    among all pairs of the month that start from the same number.
+    """
+    following = Window.partitionBy("loan_id").orderBy("snapshot_date")
+    pairs = merged_loans.select(
+        "snapshot_date",
+        "balance",
+        F.col("installments_missed").alias("from_missed"),
+        F.lead("snapshot_date").over(following).alias("next_date"),
+        F.lead("installments_missed").over(following).alias("to_missed"),
+    ).where(F.col("next_date") == F.add_months("snapshot_date", 1))
+    counts = pairs.groupBy("snapshot_date", "from_missed", "to_missed").agg(
+        F.count(F.lit(1)).alias("loans"), F.sum("balance").alias("balance")
+    )
+    start = Window.partitionBy("snapshot_date", "from_missed")
+    return counts.withColumn("rate", F.col("loans") / F.sum("loans").over(start))
+
+
+def label_revisions(loans: DataFrame, days: int = 7) -> DataFrame:
+    """How labels known ``days`` days after each outcome month began differ from those of the whole feed.
+
+    A label depends on its own month's reports only, so what was known then is the label
+    store of the reports received by then.
+    """
+    known_by = (midnight_utc_seconds("snapshot_date") + days * SECONDS_PER_DAY) * 1_000_000
+    known = label_store(upsert_loans(loans.where(F.unix_micros("received_at") <= known_by)))
+    final = label_store(upsert_loans(loans))
+    keys = ["loan_id", "snapshot_date"]
+    both = known.select(*keys, F.col("label").alias("known")).join(
+        final.select(*keys, F.col("label").alias("final")), keys, "full"
+    )
+    known_label, final_label = F.col("known"), F.col("final")
+    return both.groupBy("snapshot_date").agg(
+        F.count(known_label).alias("known_labels"),
+        F.count(final_label).alias("final_labels"),
+        F.count_if(known_label.isNull()).alias("added"),
+        F.count_if(final_label.isNull()).alias("withdrawn"),
+        F.count_if((known_label == 0) & (final_label == 1)).alias("to_bad"),
+        F.count_if((known_label == 1) & (final_label == 0)).alias("to_good"),
+        F.avg(known_label).alias("known_bad_rate"),
+        F.avg(final_label).alias("final_bad_rate"),
+    )
+
+
 def vintage_curve(merged_loans: DataFrame, dpd: int = 30, started_before="2024-01-01") -> DataFrame:
     """Bad rate by month on book for loans started strictly before a cutoff."""
     bad = F.when(F.col("dpd") >= dpd, F.lit(1.0)).otherwise(F.lit(0.0))

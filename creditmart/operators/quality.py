@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creditmart.functions.dates import first_of_month, is_first_of_month, month_sequence
 
@@ -81,6 +82,32 @@ def key_quality(df: DataFrame, table_name: str, keys=("Customer_ID", "snapshot_d
     ).select("table_name", "snapshot_date", "rows", "keys", "repeated_keys", "conflicting_keys")
 
 
+def column_profile(df: DataFrame, name: str) -> DataFrame:
+    """Per date and column of a feed: rows, non-NULL and distinct values, and characters of text columns.
+
+    Values are counted before they are compared, so no date's values meet in one task.
+    """
+    entries = []
+    for field in df.schema:
+        value = F.col(field.name)
+        if isinstance(field.dataType, T.TimestampType):
+            value = F.unix_micros(value)
+        text = isinstance(field.dataType, T.StringType)
+        entries.append(F.struct(F.lit(field.name).alias("column_name"), F.lit(text).alias("is_text"), value.cast("string").alias("value")))
+    keys = ["snapshot_date", "column_name", "is_text"]
+    counts = df.select("snapshot_date", F.inline(F.array(*entries))).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
+    characters = F.coalesce(F.sum(F.length("value") * F.col("n")), F.lit(0))
+    return counts.groupBy(*keys).agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("non_null"),
+        F.count("value").alias("distinct_values"),
+        characters.alias("characters"),
+    ).select(
+        F.lit(name).alias("feed"), "snapshot_date", "column_name", "rows", "non_null", "distinct_values",
+        F.when(F.col("is_text"), F.col("characters")).alias("characters"),
+    )
+
+
 def table_summary(df: DataFrame, table_name: str) -> DataFrame:
     """Row count, distinct months, first and last month and column count of one table."""
     return df.agg(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditmart.functions.dates import python_months
+from creditmart.functions.dates import add_months_py, python_months
 from creditmart.plans.context import Workspace
 from creditmart.sources.store import PARTITION_COL, write_snapshot
 from creditmart.sources.tables import FEEDS
@@ -133,7 +133,7 @@ def monthly_run(spark: SparkSession, data_dir: str, run_date="2024-12-01", train
 
     Steps: source check, bronze, silver, gold, output check, train and
     promote, score, monitor and alert.  Each step writes its month of the
-    stores; a failing check stops the schedule and is reported.
+    stores; a step that fails stops the schedule and is reported.
     """
     from creditmart.plans.monitoring import MonitoringWorkspace
     from creditmart.plans.training import train_and_promote
@@ -153,11 +153,8 @@ def monthly_run(spark: SparkSession, data_dir: str, run_date="2024-12-01", train
             return False
 
     def source_check():
-        n = reduce(
-            lambda a, b: a + b,
-            [ws.inputs.table(f).where(F.col(PARTITION_COL) == F.lit(month)).count() for f in FEEDS],
-        )
-        return n, n > 0
+        counts = [ws.inputs.table(f).where(F.col(PARTITION_COL) == F.lit(month)).count() for f in FEEDS]
+        return sum(counts), all(counts)
 
     def bronze():
         rows = ingest_bronze(ws, [month]).agg(F.sum("rows")).first()[0] or 0
@@ -181,8 +178,13 @@ def monthly_run(spark: SparkSession, data_dir: str, run_date="2024-12-01", train
         return merged + labels + feats, True
 
     def output_check():
-        feats = spark.read.parquet(ws.path("feature_store")).where(F.col(PARTITION_COL) == F.lit(month)).count()
-        return feats, feats > 0
+        feats, labels = (
+            spark.read.schema("snapshot_date date").parquet(ws.path(t)).where(F.col(PARTITION_COL) == F.lit(month)).count()
+            for t in ("feature_store", "label_store")
+        )
+        # Loans are labelled six months after they start, so the feed's first months have no labels.
+        labelled = month >= add_months_py(ws.loan_month_bounds()[0].replace(day=1), ws.LABEL_LAG)
+        return feats + labels, feats > 0 and (labels > 0 or not labelled)
 
     def train_step():
         d = train_and_promote(spark, data_dir, month).first()
@@ -190,7 +192,8 @@ def monthly_run(spark: SparkSession, data_dir: str, run_date="2024-12-01", train
 
     def score():
         scored = ws.write(ws.stored_scores, "model_predictions", [month]).count()
-        return scored, scored > 0
+        checks = ws.write(ws.score_checks, "score_checks", [month]).first()
+        return scored, checks is not None and checks["passed"]
 
     def monitor():
         report = ws.write(ws.report, "stability", [month]).count()
@@ -215,7 +218,7 @@ def monthly_run(spark: SparkSession, data_dir: str, run_date="2024-12-01", train
         plan.append(("train_and_promote", train_step))
     plan += [("score", score), ("monitor", monitor), ("alert", alert)]
     for name, fn in plan:
-        if not step(name, fn) and name in ("source_check", "output_check"):
+        if not step(name, fn):
             break
     return spark.createDataFrame(
         [(month, *s) for s in steps], "run_date date, step string, status string, rows bigint, seconds double"

@@ -17,7 +17,8 @@ from creditmart.operators import features as feat
 from creditmart.operators import loans as ln
 from creditmart.operators import quality
 from creditmart.plans.context import Workspace
-from creditmart.sources.tables import FEEDS
+from creditmart.sources.store import read_csv
+from creditmart.sources.tables import FEEDS, SCHEMAS
 
 
 def silver_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +70,22 @@ def vintage_curve(spark: SparkSession, data_dir: str, dpd: int = 30, started_bef
     return ln.vintage_curve(ws.merged_loans, dpd, started_before)
 
 
-def final_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_outcomes(
+    spark: SparkSession, data_dir: str, installment: int = 10, dpd: int = 30, started_before="2024-01-01"
+) -> DataFrame:
     """Status of each loan at its last installment."""
     ws = Workspace(spark, data_dir)
-    return ln.final_outcomes(ws.merged_loans)
+    return ln.final_outcomes(ws.merged_loans, installment, dpd, started_before)
+
+
+def delinquency_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll rates between numbers of missed installments from each month to the next."""
+    return ln.delinquency_transitions(Workspace(spark, data_dir).merged_loans)
+
+
+def label_revisions(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Changes of each month's labels by reports that came after training first used them."""
+    return ln.label_revisions(Workspace(spark, data_dir).inputs.loans, days)
 
 
 def clickstream_lookback(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
@@ -94,6 +107,12 @@ def loan_feed_quality(spark: SparkSession, data_dir: str, lateness_days: int = 7
     return quality.loan_feed_quality(ws.inputs.loans, lateness_days)
 
 
+def load_csv_feeds(ws: Workspace, folder: str) -> DataFrame:
+    """Load the four feeds from headered CSV in ``folder/<feed>``, store them by date and report what was loaded."""
+    loaded = {name: ws.write(read_csv(ws.spark, f"{folder}/{name}", SCHEMAS[name]), f"loaded/{name}") for name in FEEDS}
+    return reduce(DataFrame.unionByName, [quality.column_profile(df, name) for name, df in loaded.items()])
+
+
 def profile_key_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated and conflicting customer-month keys in the three customer feeds."""
     ws = Workspace(spark, data_dir)

@@ -227,3 +227,28 @@ FROM (SELECT min(snapshot_date) AS lo, max(snapshot_date) AS hi FROM loan_daily)
      LATERAL (SELECT unnest(generate_series(CAST(date_trunc('month', lo) AS TIMESTAMP),
                                              CAST(hi AS TIMESTAMP), INTERVAL 1 MONTH)) AS d)
 """
+
+# Pairs of reports of one loan a month apart.
+DELINQUENCY_TRANSITIONS = f"""
+WITH merged AS ({LOAN_SNAPSHOT_UPSERT}), pairs AS (
+  SELECT a.snapshot_date, a.installments_missed AS from_missed, b.installments_missed AS to_missed, a.balance
+  FROM merged a JOIN merged b ON b.loan_id = a.loan_id AND b.snapshot_date = CAST(a.snapshot_date + INTERVAL 1 MONTH AS DATE)
+)
+SELECT snapshot_date, from_missed, to_missed, count(*) AS loans, sum(balance) AS balance,
+       count(*) / sum(count(*)) OVER (PARTITION BY snapshot_date, from_missed) AS rate
+FROM pairs GROUP BY snapshot_date, from_missed, to_missed
+"""
+
+_KNOWN_REPORTS = """(SELECT * FROM loan_daily
+  WHERE epoch_us(received_at) <= epoch_us(CAST(snapshot_date AS TIMESTAMP) + INTERVAL 7 DAY))"""
+
+# Labels from the reports received within a week of the outcome month's start, against all.
+LABEL_REVISIONS = f"""
+WITH known AS ({LABEL_STORE.replace("FROM loan_daily", "FROM " + _KNOWN_REPORTS)}), final AS ({LABEL_STORE})
+SELECT snapshot_date, count(k.label) AS known_labels, count(f.label) AS final_labels,
+       count(*) FILTER (WHERE k.label IS NULL) AS added, count(*) FILTER (WHERE f.label IS NULL) AS withdrawn,
+       count(*) FILTER (WHERE k.label = 0 AND f.label = 1) AS to_bad,
+       count(*) FILTER (WHERE k.label = 1 AND f.label = 0) AS to_good,
+       avg(k.label) AS known_bad_rate, avg(f.label) AS final_bad_rate
+FROM known k FULL JOIN final f USING (loan_id, snapshot_date) GROUP BY snapshot_date
+"""

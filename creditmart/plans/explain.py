@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditmart.operators import explain as ex
+from creditmart.operators import scoring as sc
 from creditmart.operators.champions import champion_as_of
 from creditmart.plans.context import ModelWorkspace
 from creditmart.sources.store import write_csv
@@ -30,7 +31,10 @@ class Explanation:
         rows = self.ws.stored_features.where(
             (F.col("snapshot_date") >= F.lit(since).cast("date")) & F.col("has_clickstream_history")
         )
-        self.wide = ex.z_wide(rows, self.model, KEEP)
+        # The log-odds as batch scoring gives them.
+        scored = sc.attach_parameters(rows.withColumn("model_version", F.lit(model_version)), self.ws.model_params)
+        rows = scored.withColumn("margin", sc.margin_from_parameters(self.ws.model_inputs, set(rows.columns)))
+        self.wide = ex.z_wide(rows, self.model, [*KEEP, "margin"])
         self.means = ex.explain_means(self.wide, self.model)
 
     def population(self) -> DataFrame:

@@ -102,6 +102,10 @@ class MonitoringWorkspace(ModelWorkspace):
     def stability_parts(self):
         return self.feature_drift, self.score_drift, self.coverage_drift, self.report
 
+    @property
+    def score_checks(self) -> DataFrame:
+        return sc.score_checks(self.stored_features, self.stored_scores, self.schedule)
+
     @property
     def matured(self) -> DataFrame:
         return mon.matured_cohorts(self.stored_scores, self.stored_labels)
@@ -128,14 +132,15 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post-scoring checks per scored month."""
+    """Post-scoring checks per scored month; stored by month, where a month that did not pass is marked failed."""
     ws = MonitoringWorkspace(spark, data_dir)
-    return sc.score_checks(ws.stored_features, ws.stored_scores, ws.schedule)
+    return ws.write(ws.score_checks, "score_checks")
 
 
-def matured_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels of each month joined to the scores given at origination six months earlier."""
-    return MonitoringWorkspace(spark, data_dir).matured
+def matured_cohorts(spark: SparkSession, data_dir: str, lag: int = 6) -> DataFrame:
+    """Labels of each month joined to the scores given at origination ``lag`` months earlier."""
+    ws = MonitoringWorkspace(spark, data_dir)
+    return mon.matured_cohorts(ws.stored_scores, ws.stored_labels, lag)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,9 +391,7 @@ def stability_payload(alerts: DataFrame) -> F.Column:
 def alert_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert as a JSON record, written as JSON lines per kind and month, checked by reading back."""
     ws = MonitoringWorkspace(spark, data_dir)
-    fd, _, cov, report = ws.stability_parts()
-    stab = mon.stability_alerts(report, fd, cov)
-    perf = mon.performance_alerts(ws.graded())
+    stab, perf = (cut_lineage(alerts) for alerts in _alerts(ws))
     records = stab.select("snapshot_date", F.lit("stability").alias("kind"), stability_payload(stab).alias("payload")).unionByName(
         perf.select(
             "snapshot_date",
@@ -401,6 +404,12 @@ def alert_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     records.select("kind", "snapshot_date", F.col("payload").alias("value")).write.mode("overwrite").partitionBy(
         "kind", "snapshot_date"
     ).text(path)
+    for kind, alerts in (("stability", stab), ("performance", perf)):
+        if alerts.isEmpty():  # nothing was written to read back
+            continue
+        back = read_alert_json(spark, path, kind).select(*alerts.columns)
+        if not (back.exceptAll(alerts).isEmpty() and alerts.exceptAll(back).isEmpty()):
+            raise ValueError(f"exported {kind} alerts read back differently")
     return records
 
 

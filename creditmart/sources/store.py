@@ -102,14 +102,38 @@ def month_counts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).groupBy(PARTITION_COL).agg(F.count(F.lit(1)).alias("rows"))
 
 
+# Doubled quotes escape quotes, blanks at both ends stay, and times keep their microseconds.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+# Stands for a quoted empty field while a file is read; Unicode keeps this code point out of all text.
+EMPTY_FIELD = "\ufdd0"
+
+
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Headered CSV sink with doubled-quote escaping, readable by common CSV tools."""
-    writer = df.write.mode("overwrite").option("header", True).option("escape", '"')
+    """Headered CSV sink, readable by common CSV tools; NULL is an empty field, empty text a quoted one."""
+    writer = df.write.mode("overwrite").options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Headered CSV source read with a declared schema (all feeds arrive as text)."""
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    """Headered CSV source read with a declared schema; values may hold line breaks.
+
+    A file is read by one task, as line breaks inside quotes rule out cutting it.
+    """
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, emptyValue=EMPTY_FIELD, mode="FAILFAST").csv(path)
+    return rows.select(
+        *(
+            F.when(F.col(f.name) == EMPTY_FIELD, "").otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema
+        )
+    )

@@ -14,6 +14,8 @@ CASES = [
     ("cohort_bad_rate_m6", etl.cohort_bad_rate_m6, etl_sql.COHORT_BAD_RATE_M6),
     ("vintage_curve", etl.vintage_curve, etl_sql.VINTAGE_CURVE),
     ("final_outcomes", etl.final_outcomes, etl_sql.FINAL_OUTCOMES),
+    ("delinquency_transitions", etl.delinquency_transitions, etl_sql.DELINQUENCY_TRANSITIONS),
+    ("label_revisions", etl.label_revisions, etl_sql.LABEL_REVISIONS),
     ("silver_attributes", etl.silver_attributes, etl_sql.SILVER_ATTRIBUTES),
     ("silver_financials", etl.silver_financials, etl_sql.SILVER_FINANCIALS),
     ("silver_clickstream", etl.silver_clickstream, etl_sql.SILVER_CLICKSTREAM),
