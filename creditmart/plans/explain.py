@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditmart.operators import explain as ex
 from creditmart.operators import scoring as sc
+from creditmart.operators import trees
 from creditmart.operators.champions import champion_as_of
 from creditmart.plans.context import ModelWorkspace
 from creditmart.sources.store import write_csv
@@ -62,6 +63,13 @@ def linear_contributions(spark: SparkSession, data_dir: str, since=DEFAULT_SINCE
     return e.contributions().select(*KEEP, "feature", "contribution", "base")
 
 
+def tree_contributions(spark: SparkSession, data_dir: str, since=DEFAULT_SINCE, model_version: str | None = None) -> DataFrame:
+    """Per-loan log-odds contribution of each input to the boosted trees of the explained version's training run."""
+    e = Explanation(spark, data_dir, since, model_version)
+    nodes = e.ws.inputs.table("tree_nodes").where(F.col("model_version") == e.version).collect()  # one model's nodes
+    return trees.tree_contributions(e.wide, [s.feature for s in e.model.inputs], trees.leaves(nodes), KEEP)
+
+
 def additivity_check(spark: SparkSession, data_dir: str, since=DEFAULT_SINCE, model_version: str | None = None) -> DataFrame:
     """Largest gap between base plus contributions and the model's log-odds; fails the run if too large."""
     e = Explanation(spark, data_dir, since, model_version)

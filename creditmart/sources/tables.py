@@ -119,6 +119,20 @@ PROMOTION_SCHEMA = T.StructType(
     ]
 )
 
+TREE_SCHEMA = T.StructType(
+    [
+        T.StructField("model_version", T.StringType()),
+        T.StructField("tree_id", T.LongType()),
+        T.StructField("node_id", T.LongType()),
+        T.StructField("feature", T.StringType()),
+        T.StructField("threshold", T.DoubleType()),
+        T.StructField("left_id", T.LongType()),
+        T.StructField("right_id", T.LongType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("cover", T.DoubleType()),
+    ]
+)
+
 SCHEMAS = {
     "loan_daily": LOAN_SCHEMA,
     "attributes": ATTRIBUTES_SCHEMA,
@@ -127,6 +141,7 @@ SCHEMAS = {
     "model_registry": REGISTRY_SCHEMA,
     "model_coefficients": COEFFICIENTS_SCHEMA,
     "promotion_log": PROMOTION_SCHEMA,
+    "tree_nodes": TREE_SCHEMA,
 }
 
 FEEDS = ["loan_daily", "attributes", "financials", "clickstream"]
