@@ -181,13 +181,12 @@ class ModelWorkspace(Workspace):
 
         return temporal_split(self.training(run_date), self.calendar(run_date))
 
-    @cached_property
-    def drift_reference(self) -> DataFrame:
-        """Training rows of every promoted version at its run date, scored by that version."""
+    def drift_reference(self, runs: DataFrame) -> DataFrame:
+        """Training rows of each version in ``runs`` (``run_date, model_version``), scored by that version."""
         from creditmart.operators.datasets import training_sets
         from creditmart.operators.scoring import attach_parameters, drop_parameters, margin_from_parameters, probability
 
-        rows = training_sets(self.stored_labels, self.stored_features, self.promoted_runs, self.LABEL_LAG)
+        rows = training_sets(self.stored_labels, self.stored_features, runs, self.LABEL_LAG)
         with_params = attach_parameters(rows, self.model_params)
         margin = margin_from_parameters(self.model_inputs, set(self.stored_features.columns))
         return drop_parameters(with_params.withColumn("model_predictions", probability(margin)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,10 +50,23 @@ class MonitoringWorkspace(ModelWorkspace):
 
     @cached_property
     def baseline(self) -> DataFrame:
-        """Drift reference rows stored once per version (raw inputs, history flag and score)."""
-        path = self.path("drift_reference")
-        self.drift_reference.write.mode("overwrite").partitionBy("model_version").parquet(path)
-        return self.spark.read.parquet(path)
+        """Drift reference rows of each promoted version (raw inputs, history flag and score).
+
+        A version's rows are written once and stay as they were when it went live.  It is listed
+        as finished only after they are, so a stopped write is done again.
+        """
+        path, finished = self.path("drift_reference"), self.path("drift_reference_versions")
+        runs = cut_lineage(self.promoted_runs)
+        try:
+            new = runs.join(self.spark.read.schema("model_version string").parquet(finished), "model_version", "left_anti")
+        except AnalysisException:  # nothing is stored yet
+            new = runs
+        new = cut_lineage(new)
+        rows = self.drift_reference(new)
+        if not new.isEmpty():
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model_version").parquet(path)
+            new.select("model_version").distinct().write.mode("append").parquet(finished)
+        return self.spark.read.schema(rows.schema).parquet(path).join(runs, "model_version", "left_semi")
 
     @property
     def current_rows(self) -> DataFrame:

@@ -11,7 +11,7 @@ from creditmart.operators.datasets import check_split
 from creditmart.operators.features import FLAG_RULES, pattern_flags
 from creditmart.operators.metrics import roc_curve
 from creditmart.operators.preprocess import approx_quantiles
-from creditmart.plans import backfill, etl
+from creditmart.plans import monitoring, backfill, etl
 from creditmart.sources.store import write_snapshot
 from tests.conftest import TABLES
 
@@ -80,3 +80,12 @@ def test_flags_match_whole_values_or_patterns(spark):
     first, second = (r.asDict() for r in rows.select(*pattern_flags(FLAG_RULES)).collect())
     assert {k for k, v in first.items() if v} == {"occupation_media_manager", "credit_mix_good", "payment_of_min_amount_nm", "spend_high", "payment_small"}
     assert set(second.values()) == {0}
+
+
+def test_drift_reference_is_written_once(spark, small_dir, tmp_path):
+    first = monitoring.MonitoringWorkspace(spark, small_dir, str(tmp_path))
+    rows = sorted(map(str, first.baseline.collect()))
+    files = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+    again = monitoring.MonitoringWorkspace(spark, small_dir, str(tmp_path))
+    assert rows and sorted(map(str, again.baseline.collect())) == rows
+    assert {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")} == files
