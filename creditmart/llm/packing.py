@@ -31,18 +31,19 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = encoder(tokenizer_file).encode, np.array([end_id], "<u4").tobytes()
+        words, end = encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch.doc_id.array, batch.text.array):
-                ids = encode(text) + end
+                ids = words.encode(text) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * size)):
                     rows.append((doc_id, piece, at // 4, min(size, (len(ids) - at) // 4), ids[at : at + 4 * size]))
                 held += len(ids)
-                if held > 1 << 25:
+                if held > 1 << 23:
                     yield pd.DataFrame(rows, columns=columns)
                     rows, held = [], 0
             yield pd.DataFrame(rows, columns=columns)
+        words.forget()
 
     columns = ["doc_id", "piece", "start", "length", "ids"]
     texts = docs.select(docs[key].cast("string").alias("doc_id"), F.coalesce(docs[text], F.lit("")).alias("text"))

@@ -36,6 +36,10 @@ class WordEncoder:
         self.merges = Tokenizer.from_str(json.dumps(spec))
         self.ends = np.zeros(self.full.get_vocab_size(), bool)
         self.ends[[i for token, i in self.full.get_vocab().items() if token.endswith(END)]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Empty both tables.  Workers outlive a task, and their next one may need the memory for something else."""
         self.ids: dict[str, bytes] = {"": b""}
         self.parts: dict[str, bytes] = {}
 
