@@ -4,6 +4,8 @@ Codes are cut into segments, and each segment value is an index key.  A search l
 all keys within a radius of its own segments, starting at 0.  Two codes at most
 ``segments * (radius + 1) - 1`` bits apart have a segment within the radius, so a query is
 done once its k-th neighbour found lies within that distance; the others go on with a larger radius.
+Keys within a radius soon outnumber the codes themselves.  Queries that get so far are compared
+with every code, and only codes as near as the neighbours found by then are kept.
 """
 
 from __future__ import annotations
@@ -15,26 +17,31 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditmart.llm.simhash import signed
 from creditmart.session import cut_lineage
 
+# A key that is looked up is a row to shuffle, and costs about as much as comparing so many codes.
+LOOKUP = 32
+
 
 def sign_code(vector: Column, bits: int) -> Column:
-    """Code of a vector: bit i is set where component i exceeds component i + bits.  Null if those are missing."""
-    return sum((F.get(vector, F.lit(i)) > F.get(vector, F.lit(i + bits))).cast("long") * (1 << i) for i in range(bits))
+    """Code of a vector: bit i is set where component i is above 0.  Null if one of them is missing."""
+    return reduce(Column.bitwiseOR, (F.shiftleft((F.get(vector, F.lit(i)) > 0).cast("long"), i) for i in range(bits)))
 
 
 def flip_masks(segment: tuple[int, int], radius: int) -> Column:
     """Array of the masks that flip exactly so many bits of a segment."""
-    masks = (str(sum(1 << b for b in chosen)) for chosen in combinations(range(*segment), radius))
+    masks = (str(signed(sum(1 << b for b in chosen))) for chosen in combinations(range(*segment), radius))
     return F.filter(F.split(F.lit(",".join(masks)), ","), lambda m: m != "").cast("array<long>")
 
 
 def nearest(codes: DataFrame, queries: DataFrame, k: int = 10, bits: int = 32) -> DataFrame:
     """``query_id, rank, id, distance`` of each query's k nearest rows, itself left out; equal distances go by id.
 
-    Both inputs have ``id`` and ``code``, a non-negative long of so many bits (under 64); rows without
-    either are left out.  A query among k rows or fewer gets all the others.  Equal codes are
-    searched once and stand for their k + 1 smallest ids, as no other can be among the k nearest.
+    Both inputs have ``id`` and ``code``, a long of which the lowest ``bits`` (64 at most) are used and
+    the others are 0; rows without either are left out.  A query among k rows or fewer gets all the
+    others.  Equal codes are searched once and stand for their k + 1 smallest ids, as no other can be
+    among the k nearest.
     """
     held = codes.select("id", "code").dropna().distinct()
     by_id = F.row_number().over(Window.partitionBy("code").orderBy("id"))
@@ -44,10 +51,11 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = 10, bits: int = 32) -
     )
     asked = queries.select(F.col("id").alias("query_id"), F.col("code").alias("query")).dropna().distinct()
     # Segments as wide as the logarithm of the number of codes have keys of a few codes each.
-    parts = max(1, round(bits / math.log2(members.count() + 2)))
+    n_codes = members.count()
+    parts = max(1, round(bits / math.log2(n_codes + 2)))
     edges = [bits * i // parts for i in range(parts + 1)]
     segments = list(zip(edges, edges[1:]))
-    masks = F.array(*(F.lit((1 << b) - (1 << a)).cast("long") for a, b in segments))
+    masks = F.array(*(F.lit(signed((1 << b) - (1 << a))).cast("long") for a, b in segments))
     values = F.transform(masks, lambda m: F.col("code").bitwiseAND(m))
     index = members.select("code", "first", F.posexplode(values).alias("part", "value"))
 
@@ -57,6 +65,10 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = 10, bits: int = 32) -
     active = cut_lineage(asked.select("query").distinct().withColumn("bound", F.lit(bits)))
     found, done = None, []
     for radius in range(max(b - a for a, b in segments) + 1):
+        if radius > 0 and LOOKUP * sum(math.comb(b - a, radius) for a, b in segments) > n_codes:
+            near = active.join(members, distance <= F.col("bound")).select("query", "code", "first", distance.alias("distance"))
+            found = cut_lineage(near.withColumn("n", closest).where(F.col("n") <= k + 1).drop("n"))
+            break
         flips = F.array(*(flip_masks(s, radius) for s in segments))
         probes = active.select("query", "bound", F.posexplode(flips).alias("part", "flips")).select("query", "bound", "part", F.explode("flips").alias("flip"))
         value = F.col("query").bitwiseAND(masks[F.col("part")]).bitwiseXOR(F.col("flip"))
@@ -76,7 +88,7 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = 10, bits: int = 32) -
         done.append(found.join(active, "query", "left_anti"))
         if active.isEmpty():
             break
-    # At the largest radius every code was compared, so what is still active is complete too.
+    # Every code was compared with what is still active, so that is complete too.
     codes_near = reduce(DataFrame.unionAll, [*done, found.join(active, "query", "left_semi")])
     by_distance = F.row_number().over(Window.partitionBy("query").orderBy("distance", "id"))
     ids_near = (

@@ -88,5 +88,5 @@ def classified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 nearest codes of every twentieth embedding among all embeddings, in bits that differ."""
-    codes = table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), code_search.sign_code(F.col("embedding"), 32).alias("code"))
-    return code_search.nearest(codes, codes.where("id % 20 = 0"), k=10, bits=32)
+    codes = table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), code_search.sign_code(F.col("embedding"), 64).alias("code"))
+    return code_search.nearest(codes, codes.where("id % 20 = 0"), k=10, bits=64)
