@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditmart.llm import queries
+from creditmart.llm import packing, queries
 from creditmart.llm.line_dedup import drop_shared_lines
 from creditmart.llm.mixing import mix
 from creditmart.llm.quality_rules import judge
@@ -41,8 +41,14 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place of every piece of every document in sequences of 4096 tokens."""
-    return queries.packed(docs)
+    """``sequence_id, ids``: training sequences of at most 4096 tokens that hold every token of every document.
+
+    Pieces are stored as columns, so that planning reads their lengths without their ids.
+    """
+    folder = new_folder(spark, "pieces")
+    packing.token_pieces(docs, queries.tokenizer("word_bpe_49k.json"), size=4096, end_id=1).write.parquet(folder)
+    # Ordered by their ids too, pieces without a document id are ranked in many groups.
+    return packing.sequences(packing.pack(spark.read.parquet(folder), size=4096, order=("doc_id", "piece", "ids")))
 
 
 STAGES = [

@@ -38,13 +38,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document's tokens go in training sequences of 4096 tokens."""
-    return packed(table(spark, data_dir, "documents"))
-
-
-def packed(docs: DataFrame) -> DataFrame:
-    """Placement of every piece, with a checksum in place of its ids, so that little is stored and shuffled."""
-    pieces = packing.token_pieces(docs, tokenizer("word_bpe_49k.json"), size=4096, end_id=1)
+    """Where each document's tokens go in training sequences of 4096 tokens, with a checksum in place of their ids."""
+    pieces = packing.token_pieces(table(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"), size=4096, end_id=1)
     return packing.pack(cut_lineage(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))), size=4096)
 
 
