@@ -10,6 +10,7 @@ from creditmart.llm.line_dedup import drop_shared_lines
 from creditmart.llm.mixing import mix
 from creditmart.llm.quality_rules import judge
 from creditmart.llm.simhash import near_duplicates
+from creditmart.llm.text import filled, hash_pair
 from creditmart.session import new_folder
 
 
@@ -27,11 +28,13 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates; of repeated rows, one.
 
-    Rows without an id stay only if no document of their group has one.
+    Rows are told apart by id and text, so every group keeps exactly one whether ids are missing or
+    repeated.  Rows without an id stay only if no document of their group has one.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"), words=3, distance=2)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first"]), "left_semi").dropDuplicates(["doc_id"])
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *(h.alias(f"h{i}") for i, h in enumerate(hash_pair(filled("text")))))
+    rows = docs.select(F.struct("*").alias("doc"), "text", key.alias("key"))
+    first = near_duplicates(rows, key="key", words=3, distance=2).select(F.col("component_id").alias("key")).distinct()
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
