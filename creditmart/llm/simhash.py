@@ -9,7 +9,7 @@ thresholds with the fewest estimated probes and candidates.
 A part value that very many fingerprints hold would make all pairs among them candidates.
 Fingerprints that touch such a value are linked through midpoints instead: each
 names all fingerprints within half the distance of it, and those that name the same one
-are within the whole distance.  That finds the same links with rows in proportion to the
+are within the whole distance.  Half of an odd distance is rounded up for one of the two and down for the other.  That finds the same links with rows in proportion to the
 number of fingerprints.
 """
 
@@ -148,13 +148,11 @@ def flips(bits: list[int], most: int) -> list[int]:
 
 
 def links(nodes: DataFrame, distance: int = 2) -> DataFrame:
-    """Pairs ``a, b`` of distinct fingerprints that connect all those within an even distance of each other.
+    """Pairs ``a, b`` of distinct fingerprints that connect all those within the distance of each other.
 
     Two fingerprints within the distance are linked directly or through others that are also
     within it of their neighbour, so components are exact.
     """
-    if distance % 2:
-        raise ValueError("the distance must be even")
     index, probes = [], []
     for i, (group, t) in enumerate(plan(nodes, distance)):
         value = F.col("fp").bitwiseAND(signed(sum(1 << b for b in group)))
@@ -173,14 +171,14 @@ def links(nodes: DataFrame, distance: int = 2) -> DataFrame:
         .select(F.col("p.fp").alias("a"), F.col("x.fp").alias("b"))
     )
     # At most as many fingerprints name a midpoint as there are flips, so its list is short.
-    near = F.explode(F.array(*(F.lit(f) for f in flips(list(range(BITS)), distance // 2))))
+    near = F.explode(F.array(*(F.lit(f) for f in flips(list(range(BITS)), (distance + 1) // 2))))
     midpoints = (
         probes.join(crowded, ["part", "value"], "left_semi").select("fp").distinct()
         .select("fp", near.alias("flip"))
         .groupBy(F.col("fp").bitwiseXOR(F.col("flip")).alias("midpoint"))
-        .agg(F.collect_list("fp").alias("members"))
-        .where(F.size("members") > 1)
-        .select(F.array_min("members").alias("a"), F.explode("members").alias("b"))
+        .agg(F.min(F.when(F.bit_count("flip") <= distance // 2, F.col("fp"))).alias("a"), F.collect_list("fp").alias("members"))
+        .where(F.col("a").isNotNull() & (F.size("members") > 1))
+        .select("a", F.explode("members").alias("b"))
         .where("a <> b")
     )
     return found.unionAll(midpoints)

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from creditmart.llm import simhash
 from creditmart.llm.components import components
@@ -66,7 +67,8 @@ def test_simhash_matches_its_definition():
     assert simhash.simhash("Two Words", 3) % 2**64 == xxhash.xxh64_intdigest("two words", 42)
 
 
-def test_links_connect_exactly_what_is_near(spark):
+@pytest.mark.parametrize("distance", [1, 2, 3])
+def test_links_connect_exactly_what_is_near(spark, distance):
     """A crowd of fingerprints around one value, chains, and strays."""
     rng = random.Random(3)
     centre, found = rng.getrandbits(64), set()
@@ -79,11 +81,11 @@ def test_links_connect_exactly_what_is_near(spark):
             x ^= sum(1 << b for b in rng.sample(range(64), rng.randint(1, 3)))
     found = sorted(simhash.signed(x) for x in found | {0})
     values = np.array(found).view(np.uint64)
-    near = np.argwhere(np.bitwise_count(values[:, None] ^ values[None, :]) <= 2)
+    near = np.argwhere(np.bitwise_count(values[:, None] ^ values[None, :]) <= distance)
     expected = dict(zip(found, (found[r] for r in roots(len(found), near))))
     nodes = spark.createDataFrame([(x,) for x in found], "fp long")
-    edges = simhash.links(nodes, 2).distinct().collect()
-    assert all(bin((a ^ b) & (2**64 - 1)).count("1") <= 2 for a, b in edges)
+    edges = simhash.links(nodes, distance).distinct().collect()
+    assert all(bin((a ^ b) & (2**64 - 1)).count("1") <= distance for a, b in edges)
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert {x: got.get(x, x) for x in found} == expected
 
