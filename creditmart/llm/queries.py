@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditmart.llm import classifier, code_search, line_dedup, mixing, packing, quality_rules, secrets, simhash, token_counts
+from creditmart.llm import (
+    classifier,
+    code_search,
+    fill_middle,
+    line_dedup,
+    mixing,
+    near_vectors,
+    packing,
+    quality_rules,
+    secrets,
+    simhash,
+    token_counts,
+    whitening,
+)
 from creditmart.session import cut_lineage
 
 
@@ -85,3 +98,23 @@ def nearest_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 nearest codes of every twentieth embedding among all embeddings, in bits that differ."""
     codes = table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), code_search.sign_code(F.col("embedding"), 64).alias("code"))
     return code_search.nearest(codes, codes.where("id % 20 = 0"), k=10, bits=64)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 leading components of each embedding, scaled to unit variance; one row for each component."""
+    rows = table(spark, data_dir, "embeddings")
+    found = whitening.whiten(rows, whitening.whole_numbers(rows["embedding"], scale=64, offset=1_000_000), count=16)
+    each = found.select("row.vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("i", "x"))
+    return each.select("vec_id", (F.col("i") + 1).alias("component"), "n", "deviation", "x.whitened", "x.explained", "identity_error")
+
+
+def gapped_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as a fill-in-the-middle text: its form, sizes and checksums of the result and of the text restored from it."""
+    made = fill_middle.fill_middle(table(spark, data_dir, "documents"), seed=7, percent=100, suffix_first=50)
+    back = F.sha2(fill_middle.restored("output", "form"), 256)
+    return made.select("doc.doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), back.alias("restored_sha256"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.95 or more."""
+    return near_vectors.similar_vectors(table(spark, data_dir, "embeddings"), cosine=0.95)
