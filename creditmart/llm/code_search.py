@@ -4,8 +4,8 @@ Codes are cut into segments, and each segment value is an index key.  A search l
 all keys within a radius of its own segments, starting at 0.  Two codes at most
 ``segments * (radius + 1) - 1`` bits apart have a segment within the radius, so a query is
 done once its k-th neighbour found lies within that distance; the others go on with a larger radius.
-Keys within a radius soon outnumber the codes themselves.  Queries that get so far are compared
-with every code, and only codes as near as the neighbours found by then are kept.
+The number of keys within a radius grows fast.  Queries that would need more than a fixed number are compared
+with every code in blocks, and only codes as near as the neighbours found by then are kept.
 """
 
 from __future__ import annotations
@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from creditmart.llm.simhash import signed
 from creditmart.session import cut_lineage
 
-# A key that is looked up is a row to shuffle, and costs about as much as comparing so many codes.
-LOOKUP = 32
+COMPARISONS = 1 << 25  # codes compared by one task
 
 
 def sign_code(vector: Column, bits: int) -> Column:
@@ -35,13 +34,26 @@ def flip_masks(segment: tuple[int, int], radius: int) -> Column:
     return F.filter(F.split(F.lit(",".join(masks)), ","), lambda m: m != "").cast("array<long>")
 
 
-def nearest(codes: DataFrame, queries: DataFrame, k: int = 10, bits: int = 32) -> DataFrame:
+def compare_all(active: DataFrame, members: DataFrame, n_codes: int) -> DataFrame:
+    """``query, code, first, distance`` of all codes within each active query's bound.
+
+    Both sides are cut into blocks by their row counts, and each pair of blocks is a task of about the same size.
+    """
+    n_queries = active.count()
+    tasks = -(-n_queries * n_codes // COMPARISONS) or 1
+    across = min(tasks, math.ceil(math.sqrt(tasks * n_codes / max(n_queries, 1))))
+    distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
+    blocks = active.repartition(-(-tasks // across)).join(members.repartition(across), distance <= F.col("bound"))
+    return blocks.select("query", "code", "first", distance.alias("distance"))
+
+
+def nearest(codes: DataFrame, queries: DataFrame, k: int = 10, bits: int = 32, keys: int = 512) -> DataFrame:
     """``query_id, rank, id, distance`` of each query's k nearest rows, itself left out; equal distances go by id.
 
     Both inputs have ``id`` and ``code``, a long of which the lowest ``bits`` (64 at most) are used and
     the others are 0; rows without either are left out.  A query among k rows or fewer gets all the
     others.  Equal codes are searched once and stand for their k + 1 smallest ids, as no other can be
-    among the k nearest.
+    among the k nearest.  A query looks up ``keys`` keys at most for each radius.
     """
     held = codes.select("id", "code").dropna().distinct()
     by_id = F.row_number().over(Window.partitionBy("code").orderBy("id"))
@@ -65,9 +77,8 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = 10, bits: int = 32) -
     active = cut_lineage(asked.select("query").distinct().withColumn("bound", F.lit(bits)))
     found, done = None, []
     for radius in range(max(b - a for a, b in segments) + 1):
-        if radius > 0 and LOOKUP * sum(math.comb(b - a, radius) for a, b in segments) > n_codes:
-            near = active.join(members, distance <= F.col("bound")).select("query", "code", "first", distance.alias("distance"))
-            found = cut_lineage(near.withColumn("n", closest).where(F.col("n") <= k + 1).drop("n"))
+        if radius > 0 and sum(math.comb(b - a, radius) for a, b in segments) > keys:
+            found = cut_lineage(compare_all(active, members, n_codes).withColumn("n", closest).where(F.col("n") <= k + 1).drop("n"))
             break
         flips = F.array(*(flip_masks(s, radius) for s in segments))
         probes = active.select("query", "bound", F.posexplode(flips).alias("part", "flips")).select("query", "bound", "part", F.explode("flips").alias("flip"))
