@@ -13,41 +13,46 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditmart.llm.word_ids import encoder
+from creditmart.llm.word_ids import WordEncoder, release_memory
 
 # Pieces of one length are ranked in this many groups at a time, as one length may hold a third of all pieces.
 RANK_GROUPS = 256
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", size: int = 4096, end_id: int = 1) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", size: int = 4096, end_id: int = 1, width: int = 4) -> DataFrame:
     """``doc_id, piece, start, length, ids`` of every row's tokens, cut only where they exceed ``size``.
 
-    ``ids`` are little-endian unsigned 32-bit integers.  Every document ends with ``end_id``,
-    so a null or empty text has one token.
+    ``ids`` are little-endian unsigned integers of ``width`` bytes; two suffice for vocabularies up to 65,536.  Every
+    document ends with ``end_id``, so a null or empty text has one token.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()  # of earlier tasks
+        words, end = WordEncoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows, held = [], 0
-            for doc_id, text in zip(batch.doc_id.array, batch.text.array):
-                ids = words.encode(text) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * size)):
-                    rows.append((doc_id, piece, at // 4, min(size, (len(ids) - at) // 4), ids[at : at + 4 * size]))
-                held += len(ids)
-                if held > 1 << 23:
-                    yield pd.DataFrame(rows, columns=columns)
+            for doc_id, text in zip(*batch.columns):
+                ids = np.frombuffer(words.encode(text.as_py()) + end, "<u4").astype(f"<u{width}")
+                for piece, at in enumerate(range(0, len(ids), size)):
+                    rows.append((doc_id, piece, at, min(size, len(ids) - at), ids[at : at + size].tobytes()))
+                held += ids.nbytes
+                if held > 1 << 22:
+                    yield table(rows)
                     rows, held = [], 0
-            yield pd.DataFrame(rows, columns=columns)
-        words.forget()
+            yield table(rows)
+        del words
+        release_memory()
 
-    columns = ["doc_id", "piece", "start", "length", "ids"]
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict(dict(zip(schema.names, zip(*rows) if rows else [[]] * 5)), schema)
+
+    schema = pa.schema({"doc_id": pa.string(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()})
     texts = docs.select(docs[key].cast("string").alias("doc_id"), F.coalesce(docs[text], F.lit("")).alias("text"))
-    found = texts.mapInPandas(cut, "doc_id string, piece int, start long, length long, ids binary")
+    found = texts.mapInArrow(cut, "doc_id string, piece int, start long, length long, ids binary")
     return found.withColumn("doc_id", F.col("doc_id").cast(docs.schema[key].dataType))
 
 
@@ -114,8 +119,16 @@ def pack(pieces: DataFrame, size: int = 4096, order: tuple[str, ...] = ("doc_id"
     )
 
 
-def sequences(packed: DataFrame) -> DataFrame:
-    """``sequence_id, ids`` from packed pieces that still have their ids; a sequence's pieces are at most ``size``."""
+def widened(ids: pa.Array) -> pa.Array:
+    """Arrays of 16-bit numbers as 32-bit ones."""
+    bounds = np.frombuffer(ids.buffers()[1], "<i4")[ids.offset : ids.offset + len(ids) + 1]
+    numbers = np.frombuffer(ids.buffers()[2] or b"", "<u2")[bounds[0] // 2 : bounds[-1] // 2].astype("<u4")
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(2 * (bounds - bounds[0])), pa.py_buffer(numbers)])
+
+
+def sequences(packed: DataFrame, width: int = 4) -> DataFrame:
+    """``sequence_id, ids``, of four bytes each, from packed pieces that still have their ids; a sequence's pieces are at most ``size``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     joined = F.aggregate("parts", F.lit(b"").cast("binary"), lambda done, part: F.concat(done, part["ids"]))
-    return packed.groupBy("sequence_id").agg(parts.alias("parts")).select("sequence_id", joined.alias("ids"))
+    found = packed.groupBy("sequence_id").agg(parts.alias("parts")).select("sequence_id", joined.alias("ids"))
+    return found.withColumn("ids", F.arrow_udf(widened, "binary")("ids")) if width == 2 else found

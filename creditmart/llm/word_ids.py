@@ -6,12 +6,14 @@ words' ids in turn.  Each distinct word is encoded once and then looked up.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import re
-from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Sequence, WhitespaceSplit
 
 # Words of these characters are already in normal form and have simple lower case.
 PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
@@ -31,15 +33,12 @@ class WordEncoder:
         self.full = Tokenizer.from_str(json.dumps(spec))
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.part = re.compile(pattern.replace(r"\p{L}", LETTERS).replace(r"\p{N}", "0-9"))
-        # The same merges for parts that are lower-cased and split already.
-        spec["normalizer"], spec["pre_tokenizer"]["pretokenizers"][0] = None, {"type": "WhitespaceSplit"}
-        self.merges = Tokenizer.from_str(json.dumps(spec))
+        # The same model for parts that are lower-cased and split already.
+        self.merges = Tokenizer(self.full.model)
+        later = range(1, len(spec["pre_tokenizer"]["pretokenizers"]))
+        self.merges.pre_tokenizer = Sequence([WhitespaceSplit(), *(self.full.pre_tokenizer[i] for i in later)])
         self.ends = np.zeros(self.full.get_vocab_size(), bool)
         self.ends[[i for token, i in self.full.get_vocab().items() if token.endswith(END)]] = True
-        self.forget()
-
-    def forget(self) -> None:
-        """Empty both tables.  Workers outlive a task, and their next one may need the memory for something else."""
         self.ids: dict[str, bytes] = {"": b""}
         self.parts: dict[str, bytes] = {}
 
@@ -70,7 +69,11 @@ class WordEncoder:
         return b"".join(map(self.ids.__getitem__, words))
 
 
-@lru_cache(maxsize=2)
-def encoder(tokenizer_file: str) -> WordEncoder:
-    """The worker's encoder of this vocabulary."""
-    return WordEncoder(tokenizer_file)
+def release_memory() -> None:
+    """Give memory that is no longer used back to the system.
+
+    Python workers outlive their tasks and would keep it, although other processes of the executor may need it.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # of the GNU C library
+        trim(0)
