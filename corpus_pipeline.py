@@ -49,9 +49,10 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     Pieces are stored as columns, so that planning reads their lengths without their ids.
     """
     folder = new_folder(spark, "pieces")
-    packing.token_pieces(docs, queries.tokenizer("word_bpe_49k.json"), size=4096, end_id=1).write.parquet(folder)
+    # Two bytes hold each id of this vocabulary, so half as much is stored and shuffled.
+    packing.token_pieces(docs, queries.tokenizer("word_bpe_49k.json"), size=4096, end_id=1, width=2).write.parquet(folder)
     # Ordered by their ids too, pieces without a document id are ranked in many groups.
-    return packing.sequences(packing.pack(spark.read.parquet(folder), size=4096, order=("doc_id", "piece", "ids")))
+    return packing.sequences(packing.pack(spark.read.parquet(folder), size=4096, order=("doc_id", "piece", "ids")), width=2)
 
 
 STAGES = [
