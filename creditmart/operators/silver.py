@@ -170,7 +170,7 @@ def silver_attributes(attributes: DataFrame) -> DataFrame:
         F.col("Name").cast("string"),
         null_outside(extract_digits("Age"), *AGE_RANGE).cast("int").alias("Age"),
         F.col("SSN").cast("string"),
-        replace_placeholder("Occupation", pattern=r"^_+$").alias("Occupation"),
+        replace_placeholder("Occupation", pattern=r"\A_+\z").alias("Occupation"),
         F.col("snapshot_date").cast("date"),
     )
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from creditmart.operators.champions import champion_schedule
 from creditmart.operators.datasets import training_sets
 from creditmart.plans.context import ModelWorkspace
 from creditmart.session import cut_lineage
+from creditmart.sources.generations import read_current, replace
 
 
 class MonitoringWorkspace(ModelWorkspace):
@@ -48,25 +48,38 @@ class MonitoringWorkspace(ModelWorkspace):
         exploded = with_params.select(*keys, F.inline(F.filter(entries, lambda e: e["keep"])))
         return exploded.select(*keys, "feature", "value")
 
+    def reference_runs(self) -> DataFrame:
+        """``run_date, model_version, identity`` of every promoted version.
+
+        The identity is a checksum of the labelled feature rows and parameters that its reference is made
+        from.  Rows are summed up by month first, and each version adds the months it was trained on.
+        """
+        h = F.xxhash64("h", "label")
+        labels = self.stored_labels.select("loan_id", "label", F.col("snapshot_date").alias("label_date"))
+        months = (
+            self.stored_features.select("loan_id", "snapshot_date", F.xxhash64("*").alias("h")).join(labels, "loan_id")
+            .groupBy("snapshot_date", "label_date")
+            .agg(F.count("*").alias("n"), F.sum(F.shiftright(h, 32)).alias("high"), F.sum(h.bitwiseAND(0xFFFFFFFF)).alias("low"))
+        )
+        runs = self.promoted_runs.join(self.model_params.select("model_version", F.xxhash64("*").alias("parameters")), "model_version", "left")
+        used = (F.col("snapshot_date") <= F.add_months("run_date", -self.LABEL_LAG)) & (F.col("label_date") <= F.col("run_date"))
+        sums = F.concat_ws(":", *(F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "high", "low")), F.first("parameters"))
+        return F.broadcast(runs).join(months, used, "left").groupBy("run_date", "model_version").agg(sums.alias("identity"))
+
     @cached_property
     def baseline(self) -> DataFrame:
         """Drift reference rows of each promoted version (raw inputs, history flag and score).
 
-        A version's rows are written once and stay as they were when it went live.  It is listed
-        as finished only after they are, so a stopped write is done again.
+        They are stored with the identity of what they were made from, and made again only when that
+        changes, for example after a feed was corrected.
         """
-        path, finished = self.path("drift_reference"), self.path("drift_reference_versions")
-        runs = cut_lineage(self.promoted_runs)
-        try:
-            new = runs.join(self.spark.read.schema("model_version string").parquet(finished), "model_version", "left_anti")
-        except AnalysisException:  # nothing is stored yet
-            new = runs
-        new = cut_lineage(new)
-        rows = self.drift_reference(new)
-        if not new.isEmpty():
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model_version").parquet(path)
-            new.select("model_version").distinct().write.mode("append").parquet(finished)
-        return self.spark.read.schema(rows.schema).parquet(path).join(runs, "model_version", "left_semi")
+        path, runs = self.path("drift_reference"), cut_lineage(self.reference_runs())
+        rows = self.drift_reference(runs).join(F.broadcast(runs.select("model_version", "identity")), "model_version")
+        known = read_current(self.spark, path, rows.schema, "model_version").select("model_version", "identity").distinct()
+        new = [r.model_version for r in runs.join(known, ["model_version", "identity"], "left_anti").collect()]
+        replace(rows, path, "model_version", new)
+        live = [r.model_version for r in runs.collect()]  # a row for each version
+        return read_current(self.spark, path, rows.schema, "model_version", live).drop("identity")
 
     @property
     def current_rows(self) -> DataFrame:

@@ -6,15 +6,14 @@ streaming aggregation: ``max`` over a struct whose leading fields are the
 precedence order keeps, per key, exactly the report the batch merge would
 keep, with the per-key state in the checkpointed state store.  Sinks are
 ``foreachBatch`` upserts that replace whole keys inside the partitions a batch
-touches; replaying a batch after a restart rewrites the same rows, so the
-output is exactly-once.
+touches.  Such a write shows at once or not at all, and replaying a batch gives the
+same rows, so the output is exactly-once wherever a stream is stopped.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,22 +22,19 @@ from creditmart.functions.dates import is_first_of_month
 from creditmart.operators.loans import label_store
 from creditmart.operators.silver import DERIVED_LOAN_COLS, LOAN_COLS, delinquency_columns, fill_loan_columns
 from creditmart.session import cut_lineage
-from creditmart.sources.store import PARTITION_COL, write_snapshot
+from creditmart.sources.generations import read_current, replace
+from creditmart.sources.store import PARTITION_COL
 from creditmart.sources.tables import LOAN_SCHEMA
 
 PRECEDENCE = ["received_at", "overdue_amt"] + [c for c in LOAN_COLS if c not in ("received_at", "overdue_amt")]
-STATUS_COLS = [
-    "loan_id",
-    "Customer_ID",
-    "snapshot_date",
-    "installment_num",
-    "overdue_amt",
-    "balance",
-    "installments_missed",
-    "dpd",
-    "received_at",
-]
+STATUS = (
+    "loan_id string, Customer_ID string, snapshot_date date, installment_num int, overdue_amt double, balance double, "
+    "installments_missed int, dpd int, received_at timestamp"
+)
+STATUS_COLS = [column.split()[0] for column in STATUS.split(", ")]
 STATUS_BUCKETS = 64
+LABELS = "loan_id string, Customer_ID string, label int, label_def string, snapshot_date date"
+SCORES = "loan_id string, Customer_ID string, snapshot_date date, model_version string, model_predictions double"
 
 
 def read_loan_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
@@ -89,23 +85,8 @@ def upsert_keys(batch: DataFrame, path: str, keys: list[str], partition_col: str
     if not touched:
         return
     new_rows = batch.where(F.col("_keep")).drop("_keep")
-    try:
-        old = spark.read.schema(new_rows.schema).parquet(path).where(F.col(partition_col).isin(touched))
-        kept_old = old.join(batch.select(*keys).distinct(), keys, "left_anti")
-        merged = kept_old.unionByName(new_rows)
-    except AnalysisException:
-        # The first batch finds no table yet.
-        merged = new_rows
-    merged = cut_lineage(merged)
-    if partition_col == PARTITION_COL:
-        write_snapshot(merged, path, touched)
-    else:
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(path)
-        )
+    old = read_current(spark, path, new_rows.schema, partition_col, touched)
+    replace(old.join(batch.select(*keys).distinct(), keys, "left_anti").unionByName(new_rows), path, partition_col, touched)
 
 
 def _start(df: DataFrame, sink, checkpoint: str, mode: str = "update") -> StreamingQuery:
@@ -165,7 +146,22 @@ def run_status(spark: SparkSession, landing: str, table: str, checkpoint: str) -
 
 
 def read_status(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*STATUS_COLS)
+    """The state that ``run_status`` maintains."""
+    return read_current(spark, table, _schema(spark, f"{STATUS}, bucket long"), "bucket").drop("bucket")
+
+
+def read_labels(spark: SparkSession, table: str) -> DataFrame:
+    """The labels that ``run_labels`` maintains."""
+    return read_current(spark, table, _schema(spark, LABELS), PARTITION_COL)
+
+
+def read_scores(spark: SparkSession, table: str) -> DataFrame:
+    """The scores that ``run_scoring`` maintains."""
+    return read_current(spark, table, _schema(spark, SCORES), PARTITION_COL)
+
+
+def _schema(spark: SparkSession, columns: str):
+    return spark.createDataFrame([], columns).schema
 
 
 def run_labels(spark: SparkSession, landing: str, table: str, checkpoint: str, dpd: int = 30, mob: int = 6) -> StreamingQuery:

@@ -89,3 +89,21 @@ def test_drift_reference_is_written_once(spark, small_dir, tmp_path):
     again = monitoring.MonitoringWorkspace(spark, small_dir, str(tmp_path))
     assert rows and sorted(map(str, again.baseline.collect())) == rows
     assert {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")} == files
+
+
+def test_drift_reference_follows_a_corrected_feed(spark, feeds, tmp_path):
+    def reference(folder) -> list[str]:
+        return sorted(map(str, monitoring.MonitoringWorkspace(spark, feeds, f"{tmp_path}/{folder}").baseline.collect()))
+
+    before = reference("kept")
+    change_loans(spark, feeds, lambda loans: loans.where(F.pmod(F.xxhash64("loan_id"), F.lit(2)) == 0))
+    after = reference("kept")
+    assert 0 < len(after) < len(before) and after == reference("fresh")
+
+
+def test_monitoring_without_any_champion(spark, feeds):
+    log = spark.read.parquet(f"{feeds}/promotion_log.parquet").limit(0).checkpoint()
+    log.write.mode("overwrite").parquet(f"{feeds}/promotion_log.parquet")
+    ws = monitoring.MonitoringWorkspace(spark, feeds)
+    for table in (ws.baseline, ws.coverage_drift, ws.report):
+        assert table.columns and table.count() == 0
