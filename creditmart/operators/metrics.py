@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditmart.operators.quantiles import exact_percentiles
+
 DEFAULT_RESOLUTION = 4096
 
 
@@ -103,9 +105,7 @@ def auc_ks(df: DataFrame, label: str = "label", score: str = "model_predictions"
 
 def decile_edges(df: DataFrame, score: str = "model_predictions") -> list[float]:
     """The 10th..90th percentiles of the score, linearly interpolated (nine numbers)."""
-    ps = [i / 10 for i in range(1, 10)]
-    row = df.agg(F.percentile(F.col(score), F.array(*[F.lit(p) for p in ps])).alias("e")).first()
-    return list(row["e"] or [])
+    return exact_percentiles(df, [score], [i / 10 for i in range(1, 10)])[score] or []
 
 
 def calibration(df: DataFrame, edges: list[float], label: str = "label", score: str = "model_predictions") -> DataFrame:

@@ -1,12 +1,11 @@
 """Feature statistics and the model preprocessor: clip, fill with the median, standardise.
 
-Fitting takes two aggregation passes over the training rows (caps and
-medians, then means and population deviations).  Each pass is one wide
-aggregate - partial aggregation on every partition, a single small merge - and
-only the fitted statistics, a few numbers per input, reach the Spark driver.
+Fitting finds caps and medians first, then means and population deviations in one
+wide aggregate.  Only counts of ranges and the fitted statistics, a few numbers
+per input, reach the Spark driver.
 
-Exact percentiles keep each input's distinct values while merging; pass
-``relative_error > 0`` to use ``percentile_approx`` on very large row sets.
+Exact percentiles take a few more passes, which count values by ranges; pass
+``relative_error > 0`` for approximate ones in a single pass.
 """
 
 from __future__ import annotations
@@ -17,14 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from creditmart.operators.quantiles import exact_percentiles
+
 DESCRIBE_PERCENTILES = [0.01, 0.05, 0.5, 0.95, 0.99]
 
 
-def _percentiles(c: Column, ps: list[float], relative_error: float) -> Column:
-    if relative_error and relative_error > 0:
-        accuracy = max(1, int(round(1.0 / relative_error)))
-        return F.percentile_approx(c, ps, accuracy)
-    return F.percentile(c, F.array(*[F.lit(p) for p in ps]))
+def _percentiles(df: DataFrame, cols: list[str], ps: list[float], relative_error: float) -> dict[str, list[float] | None]:
+    """Percentiles of each column, None for columns without values."""
+    if relative_error <= 0:
+        return exact_percentiles(df, cols, ps)
+    accuracy = max(1, round(1 / relative_error))
+    return df.agg(*(F.percentile_approx(F.col(c).cast("double"), ps, accuracy).alias(c) for c in cols)).first().asDict()
 
 
 def _stack(one_row: DataFrame, names: list[str], fields: list[str]) -> DataFrame:
@@ -49,9 +51,9 @@ def describe(df: DataFrame, cols: list[str], relative_error: float = 0.0) -> Dat
             F.stddev_samp(v).alias(f"{c}__std"),
             F.min(v).alias(f"{c}__min"),
             F.max(v).alias(f"{c}__max"),
-            _percentiles(v, DESCRIBE_PERCENTILES, relative_error).alias(f"{c}__p"),
         ]
-    wide = df.agg(*aggs)
+    percentiles = _percentiles(df, cols, DESCRIBE_PERCENTILES, relative_error)
+    wide = df.agg(*aggs).select("*", *(F.lit(percentiles[c]).cast("array<double>").alias(f"{c}__p") for c in cols))
     fields = ["count", "mean", "std", "min", "max", "p"]
     long = _stack(wide, cols, fields)
     names = ["p01", "p05", "p50", "p95", "p99"]
@@ -134,19 +136,13 @@ def fit_preprocessor(
     standardised (mean 0, scale 1) and are filled with their plain median.
     Raises when an input is NULL in every row.
     """
-    first = []
-    for name, kind in inputs:
-        v = F.col(name).cast("double")
-        first.append(F.count(v).alias(f"{name}__n"))
-        ps = [0.5] if kind == "flag" else [0.01, 0.99, 0.5]
-        first.append(_percentiles(v, ps, relative_error).alias(f"{name}__p"))
-    row = df.agg(*first).first()
+    percentiles = _percentiles(df, [name for name, _ in inputs], [0.01, 0.99, 0.5], relative_error)
     caps = {}
     for name, kind in inputs:
-        if row[f"{name}__n"] == 0:
+        if percentiles[name] is None:
             raise ValueError(f"input {name} is NULL in every training row")
-        p = row[f"{name}__p"]
-        caps[name] = (None, None, p[0]) if kind == "flag" else (p[0], p[1], p[2])
+        lower, upper, median = percentiles[name]
+        caps[name] = (None, None, median) if kind == "flag" else (lower, upper, median)
 
     second = []
     for name, kind in inputs:
