@@ -172,6 +172,27 @@ def psi_by_group(
     )
 
 
+def psi_by_segment(current: DataFrame, reference: DataFrame) -> DataFrame:
+    """Per month and segment on either side: rows and shares of both sides, and the PSI of ``value`` within the segment.
+
+    Both sides have ``model_version, segment_type, segment, value``, and ``current`` has ``snapshot_date``.  Every
+    row is in one segment of each type.  A month is compared with the rows of its model version.
+    """
+    segment, month = ["model_version", "segment_type", "segment"], ["snapshot_date", "model_version"]
+    side = [df.withColumn("feature", F.lit("value")) for df in (reference, current)]
+    psi = psi_by_group(*side, segment, [*month, "segment_type", "segment"])
+    n = current.groupBy(*month, "segment_type", "segment").agg(F.count("*").alias("n"))
+    reference_n = reference.groupBy(*segment).agg(F.count("*").alias("reference_n"))
+    expected = n.select(*month).distinct().join(reference_n, "model_version")  # months and segments, both few
+    keys = ["snapshot_date", *segment]
+    both = expected.join(n, keys, "full").join(psi.select(*keys, "psi"), keys, "left").na.fill(0, ["n", "reference_n"])
+    whole = Window.partitionBy("snapshot_date", "segment_type")
+    return both.select(
+        "snapshot_date", *segment, "n", "reference_n", F.try_divide("n", F.sum("n").over(whole)).alias("share"),
+        F.try_divide("reference_n", F.sum("reference_n").over(whole)).alias("reference_share"), "psi", psi_status(F.col("psi")).alias("status"),
+    )
+
+
 def coverage_drift(
     current: DataFrame, reference: DataFrame, flag: str = "has_clickstream_history"
 ) -> DataFrame:

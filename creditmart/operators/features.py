@@ -86,6 +86,12 @@ def pattern_flags(rules: dict[str, tuple[str, str]]) -> list[Column]:
     return [F.coalesce(F.col(column).rlike(pattern), F.lit(False)).cast("int").alias(name) for name, (column, pattern) in rules.items()]
 
 
+def flagged_value(prefix: str) -> Column:
+    """The rest of the name of the flag with this prefix that is 1, such as ``doctor``; ``none`` if all are 0."""
+    names = [name for name in FLAG_COLS if name.startswith(f"{prefix}_")]
+    return F.coalesce(*(F.when(F.col(name) == 1, name.removeprefix(f"{prefix}_")) for name in names), F.lit("none"))
+
+
 def safe_ratio(num: str, den: str):
     """num / den when den is positive, else NULL."""
     return F.when(F.col(den) > 0, F.col(num) / F.col(den))

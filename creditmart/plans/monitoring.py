@@ -15,6 +15,7 @@ from creditmart.operators import monitoring as mon
 from creditmart.operators import scoring as sc
 from creditmart.operators.champions import champion_schedule
 from creditmart.operators.datasets import training_sets
+from creditmart.operators.features import flagged_value
 from creditmart.plans.context import ModelWorkspace
 from creditmart.session import cut_lineage
 from creditmart.sources.generations import read_current, replace
@@ -270,6 +271,18 @@ def approx_psi(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> Da
     )
 
 
+def stability_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score PSI within each occupation and credit mix, to see which applicants drive score drift."""
+    ws = MonitoringWorkspace(spark, data_dir)
+    margin = sc.margin_from_parameters(ws.model_inputs, set(ws.stored_features.columns))
+    scored = sc.attach_parameters(ws.current_rows, ws.model_params).withColumn("model_predictions", sc.probability(margin))
+    types = F.array(*(F.struct(F.lit(t).alias("segment_type"), flagged_value(t).alias("segment")) for t in ("occupation", "credit_mix")))
+    return dr.psi_by_segment(*(
+        rows.select(*keys, F.col("model_predictions").alias("value"), F.inline(types))
+        for rows, keys in ((scored, ["snapshot_date", "model_version"]), (ws.baseline, ["model_version"]))
+    ))
+
+
 def metric_series(spark: SparkSession, data_dir: str, metric: str = "psi", feature: str = "model_score") -> DataFrame:
     """One stability metric by month with that month's model version."""
     ws = MonitoringWorkspace(spark, data_dir)
