@@ -25,6 +25,7 @@ MAX_DISCRETE = 10
 # Decile positions 0, 0.1, ..., 1 as an evenly spaced grid start + i * step, the
 # way array libraries build them (0.30000000000000004, 0.6000000000000001, ...).
 DECILES = [0.0 + i * 0.1 if i < 10 else 1.0 for i in range(11)]
+SLICES = 64
 COVERAGE_WATCH = 0.10
 COVERAGE_ACT = 0.25
 
@@ -43,12 +44,20 @@ def exact_quantiles(counts: DataFrame, keys: list[str], qs: list[float]) -> Data
     fraction ``t``; the result is ``a + (b - a) * t`` for ``t < 0.5`` and
     ``b - (b - a) * (1 - t)`` otherwise, with ``a``, ``b`` the order statistics at
     ``i`` and ``i + 1``.  Order statistics come from running counts over the
-    distinct values, so ties cost nothing.
+    distinct values, so ties cost nothing.  These run within slices of a group, cut at
+    approximate quantiles, and start from the total of the slices before; no task sorts a whole group.
     """
+    values = counts.where(F.col("value").isNotNull())
+    cuts = values.groupBy(*keys).agg(F.percentile_approx("value", [i / SLICES for i in range(1, SLICES)], 1000).alias("cuts"))
+    sliced = values.join(cuts, keys).select(*keys, "value", "c", F.size(F.filter("cuts", lambda cut: cut < F.col("value"))).alias("slice"))
     group = Window.partitionBy(*keys)
-    ordered = group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.where(F.col("value").isNotNull()).select(
-        *keys, "value", F.sum("c").over(ordered).alias("upto"), F.sum("c").over(group).alias("n")
+    before = group.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy(*keys, "slice").agg(F.sum("c").alias("total")).select(
+        *keys, "slice", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"), F.sum("total").over(group).alias("n")
+    )
+    ordered = Window.partitionBy(*keys, "slice").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = sliced.join(totals, [*keys, "slice"]).select(
+        *keys, "value", (F.col("before") + F.sum("c").over(ordered)).alias("upto"), "n"
     )
     aggs = []
     for j, q in enumerate(qs):
@@ -110,25 +119,52 @@ def reference_bins(ref_long: DataFrame, ref_keys: list[str], approx_accuracy: in
     return info, values
 
 
-def _bin_counts(counts: DataFrame, keys: list[str], ref_keys: list[str], info: DataFrame, values: DataFrame) -> DataFrame:
-    """Sum value counts into bins; ``counts`` has keys + (feature, value, c)."""
-    k_ref = [*ref_keys, "feature"]
-    tagged = counts.join(info.select(*k_ref, "by_value", "edges"), k_ref, "inner").join(
-        values, [*k_ref, "value"], "left"
-    )
-    bin_kind = (
-        F.when(F.col("value").isNull(), F.lit(0))
-        .when(F.col("by_value") & F.col("known").isNull(), F.lit(2))
-        .otherwise(F.lit(1))
-    )
+def _bin_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Sum value counts into bins; ``counts`` has keys, feature, value, c and the binning rule of its input."""
+    value, by_value = F.col("value"), F.col("by_value")
+    unseen = by_value & ~F.array_contains("known", value)
+    bin_kind = F.when(value.isNull(), 0).when(unseen, 2).otherwise(1)
     bin_key = (
-        F.when(F.col("value").isNull(), F.lit(0.0))
-        .when(F.col("by_value") & F.col("known").isNull(), F.lit(0.0))
-        .when(F.col("by_value"), F.col("value"))
-        .otherwise(F.size(F.filter("edges", lambda e: e <= F.col("value"))).cast("double"))
+        F.when(value.isNull() | unseen, F.lit(0.0))
+        .when(by_value, value)
+        .otherwise(F.size(F.filter("edges", lambda e: e <= value)).cast("double"))
     )
-    return tagged.groupBy(*keys, "feature", bin_kind.alias("bin_kind"), bin_key.alias("bin_key")).agg(
-        F.sum("c").alias("n")
+    return counts.groupBy(*keys, "feature", bin_kind.alias("bin_kind"), bin_key.alias("bin_key")).agg(F.sum("c").alias("n"))
+
+
+def reference_profile(ref_long: DataFrame, ref_keys: list[str], approx_accuracy: int | None = None) -> DataFrame:
+    """One row per reference group and input: its binning rule and the reference rows in each bin.
+
+    All that a later comparison needs of the reference, in a few numbers.
+    """
+    k = [*ref_keys, "feature"]
+    info, values = reference_bins(ref_long, ref_keys, approx_accuracy)
+    known = values.groupBy(*k).agg(F.collect_list("value").alias("known"))  # up to MAX_DISCRETE values
+    info = info.join(known, k, "left").withColumn("known", F.coalesce("known", F.array().cast("array<double>"))).drop("n_distinct")
+    counts = ref_long.groupBy(*k, "value").agg(F.count(F.lit(1)).alias("c"))
+    bins = _bin_counts(counts.join(info, k), ref_keys).groupBy(*k).agg(F.collect_list(F.struct("bin_kind", "bin_key", "n")).alias("bins"))
+    return info.join(bins, k)
+
+
+def psi_from_profile(profile: DataFrame, cur_long: DataFrame, ref_keys: list[str], cur_keys: list[str]) -> DataFrame:
+    """PSI per current group and input against a reference profile; see ``psi_by_group``."""
+    k = [*ref_keys, "feature"]
+    counts = cur_long.groupBy(*cur_keys, "feature", "value").agg(F.count(F.lit(1)).alias("c"))
+    now = _bin_counts(counts.join(profile.select(*k, "by_value", "edges", "known"), k), cur_keys)
+    groups = counts.groupBy(*cur_keys, "feature").agg(F.sum("c").alias("cur_total")).join(profile, k, "left")
+    then = groups.select(*cur_keys, "feature", F.inline("bins"))
+    b = [*cur_keys, "feature", "bin_kind", "bin_key"]
+    both = then.select(*b, F.col("n").alias("rn"), F.lit(0).alias("cn")).unionByName(now.select(*b, F.lit(0).alias("rn"), F.col("n").alias("cn")))
+    both = both.groupBy(*b).agg(F.sum("rn").alias("rn"), F.sum("cn").alias("cn"))
+    with_totals = both.join(groups.select(*cur_keys, "feature", "ref_total", "cur_total"), [*cur_keys, "feature"])
+    r = F.greatest(F.try_divide("rn", "ref_total"), F.lit(SHARE_FLOOR))
+    c = F.greatest(F.try_divide("cn", "cur_total"), F.lit(SHARE_FLOOR))
+    sums = with_totals.groupBy(*cur_keys, "feature").agg(F.sum((c - r) * F.log(c / r)).alias("psi_sum"))
+    return groups.join(sums, [*cur_keys, "feature"], "left").select(
+        *cur_keys,
+        "feature",
+        F.coalesce(F.col("edges"), F.array().cast("array<double>")).alias("edges"),
+        F.when((F.col("ref_total") > 0) & (F.col("cur_total") > 0), F.coalesce(F.col("psi_sum"), F.lit(0.0))).alias("psi"),
     )
 
 
@@ -146,30 +182,7 @@ def psi_by_group(
     (the reference each current group is compared with).  Returns ``cur_keys``
     + (feature, edges, psi).
     """
-    info, values = reference_bins(ref_long, ref_keys, approx_accuracy)
-    ref_counts = ref_long.groupBy(*ref_keys, "feature", "value").agg(F.count(F.lit(1)).alias("c"))
-    cur_counts = cur_long.groupBy(*cur_keys, "feature", "value").agg(F.count(F.lit(1)).alias("c"))
-    ref_bins = _bin_counts(ref_counts, ref_keys, ref_keys, info, values)
-    cur_total = cur_counts.groupBy(*cur_keys, "feature").agg(F.sum("c").alias("cur_total"))
-    cur_bins = _bin_counts(cur_counts, cur_keys, ref_keys, info, values)
-    groups = cur_total.join(info, [*ref_keys, "feature"], "left")
-    ref_per_group = ref_bins.join(groups.select(*cur_keys, "feature"), [*ref_keys, "feature"], "inner")
-    b = [*cur_keys, "feature", "bin_kind", "bin_key"]
-    both = ref_per_group.withColumnRenamed("n", "rn").join(
-        cur_bins.withColumnRenamed("n", "cn"), b, "full_outer"
-    )
-    with_totals = both.join(groups.select(*cur_keys, "feature", "ref_total", "cur_total"), [*cur_keys, "feature"], "inner")
-    r = F.greatest(F.try_divide(F.coalesce(F.col("rn"), F.lit(0)), F.col("ref_total")), F.lit(SHARE_FLOOR))
-    c = F.greatest(F.try_divide(F.coalesce(F.col("cn"), F.lit(0)), F.col("cur_total")), F.lit(SHARE_FLOOR))
-    sums = with_totals.groupBy(*cur_keys, "feature").agg(F.sum((c - r) * F.log(c / r)).alias("psi_sum"))
-    return groups.join(sums, [*cur_keys, "feature"], "left").select(
-        *cur_keys,
-        "feature",
-        F.coalesce(F.col("edges"), F.array().cast("array<double>")).alias("edges"),
-        F.when(
-            (F.col("ref_total") > 0) & (F.col("cur_total") > 0), F.coalesce(F.col("psi_sum"), F.lit(0.0))
-        ).alias("psi"),
-    )
+    return psi_from_profile(reference_profile(ref_long, ref_keys, approx_accuracy), cur_long, ref_keys, cur_keys)
 
 
 def psi_by_segment(current: DataFrame, reference: DataFrame) -> DataFrame:

@@ -68,20 +68,33 @@ class MonitoringWorkspace(ModelWorkspace):
         return F.broadcast(runs).join(months, used, "left").groupBy("run_date", "model_version").agg(sums.alias("identity"))
 
     @cached_property
-    def baseline(self) -> DataFrame:
-        """Drift reference rows of each promoted version (raw inputs, history flag and score).
+    def stored_runs(self) -> DataFrame:
+        return cut_lineage(self.reference_runs())
+
+    def per_version(self, table: str, rows: DataFrame) -> DataFrame:
+        """Rows of every promoted version, stored with the identity of what they were made from.
 
-        They are stored with the identity of what they were made from, and made again only when that
-        changes, for example after a feed was corrected.
+        They are made again only when that changes, for example after a feed was corrected.
         """
-        path, runs = self.path("drift_reference"), cut_lineage(self.reference_runs())
-        rows = self.drift_reference(runs).join(F.broadcast(runs.select("model_version", "identity")), "model_version")
+        path, runs = self.path(table), self.stored_runs
+        rows = rows.join(F.broadcast(runs.select("model_version", "identity")), "model_version")
         known = read_current(self.spark, path, rows.schema, "model_version").select("model_version", "identity").distinct()
-        new = [r.model_version for r in runs.join(known, ["model_version", "identity"], "left_anti").collect()]
-        replace(rows, path, "model_version", new)
+        replace(rows, path, "model_version", [r.model_version for r in runs.join(known, ["model_version", "identity"], "left_anti").collect()])
         live = [r.model_version for r in runs.collect()]  # a row for each version
         return read_current(self.spark, path, rows.schema, "model_version", live).drop("identity")
 
+    @cached_property
+    def baseline(self) -> DataFrame:
+        """Drift reference rows of each promoted version (raw inputs, history flag and score)."""
+        return self.per_version("drift_reference", self.drift_reference(self.stored_runs))
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        """Bins and reference counts of each promoted version's inputs and score, so that a month is checked without its reference rows."""
+        scores = self.baseline.select("model_version", F.lit("model_score").alias("feature"), F.col("model_predictions").alias("value"))
+        rows = self._long(self.baseline, ["model_version"]).unionByName(scores)
+        return self.per_version("drift_profiles", dr.reference_profile(rows, ["model_version"]))
+
     @property
     def current_rows(self) -> DataFrame:
         """Feature rows of scored months with their live champion."""
@@ -89,9 +102,9 @@ class MonitoringWorkspace(ModelWorkspace):
         return self.stored_features.join(live, "snapshot_date", "inner")
 
     def feature_psi(self, approx_accuracy: int | None = None) -> DataFrame:
-        ref = self._long(self.baseline, ["model_version"])
+        profile = dr.reference_profile(self._long(self.baseline, ["model_version"]), ["model_version"], approx_accuracy) if approx_accuracy else self.profiles
         cur = self._long(self.current_rows, ["snapshot_date", "model_version"])
-        return dr.psi_by_group(ref, cur, ["model_version"], ["snapshot_date", "model_version"], approx_accuracy)
+        return dr.psi_from_profile(profile, cur, ["model_version"], ["snapshot_date", "model_version"])
 
     @cached_property
     def feature_drift(self) -> DataFrame:
@@ -103,13 +116,10 @@ class MonitoringWorkspace(ModelWorkspace):
 
     @cached_property
     def score_drift(self) -> DataFrame:
-        ref = self.baseline.select(
-            "model_version", F.lit("model_score").alias("feature"), F.col("model_predictions").alias("value")
-        )
         cur = self.stored_scores.select(
             "snapshot_date", "model_version", F.lit("model_score").alias("feature"), F.col("model_predictions").alias("value")
         )
-        psi = dr.psi_by_group(ref, cur, ["model_version"], ["snapshot_date", "model_version"])
+        psi = dr.psi_from_profile(self.profiles, cur, ["model_version"], ["snapshot_date", "model_version"])
         return cut_lineage(
             psi.select("snapshot_date", "model_version", "psi", dr.psi_status(F.col("psi")).alias("status"))
         )
