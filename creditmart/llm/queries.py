@@ -16,12 +16,13 @@ from creditmart.llm import (
     near_vectors,
     packing,
     quality_rules,
+    secret_ledger,
     secrets,
     simhash,
     token_counts,
     whitening,
 )
-from creditmart.session import cut_lineage
+from creditmart.session import cut_lineage, new_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -118,3 +119,11 @@ def gapped_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.95 or more."""
     return near_vectors.similar_vectors(table(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def new_secrets(spark: SparkSession, data_dir: str, since: str = "2024-06-15") -> DataFrame:
+    """Secrets that documents got on or after ``since`` (UTC); versions saved before only fill the ledger."""
+    versions, ledger = table(spark, data_dir, "document_versions"), new_folder(spark, "secret-ledger")
+    earlier = F.col("saved_at") < F.lit(f"{since} 00:00:00+00:00").cast("timestamp")
+    secret_ledger.report_new(versions.where(earlier), ledger)
+    return secret_ledger.report_new(versions.where(~earlier), ledger)
