@@ -3,6 +3,7 @@
 Each replica's records are hashed, then ordered ranges of offsets, then ranges of ranges up
 to one root for each archive.  Where roots agree, an archive is sound.  An audit descends only
 into ranges whose hashes differ and so finds the damaged records after a few small comparisons.
+Records that only moved, because one before them was lost or changed its length, are matched by their hash.
 """
 
 from __future__ import annotations
@@ -41,6 +42,12 @@ def leaves(records: DataFrame) -> DataFrame:
     return records.select("archive", F.col("offset").alias("at"), F.sha2(F.coalesce("record", F.lit(b"")), 256).alias("digest"))
 
 
+def at_offsets(records: DataFrame) -> DataFrame:
+    """The lowest nodes: one for each offset, with a digest that doesn't depend on the offset."""
+    digests = F.array_join(F.array_sort(F.collect_list("digest")), ",")
+    return leaves(records).groupBy("archive", "at").agg(F.sha2(digests, 256).alias("digest"))
+
+
 def parents(nodes: DataFrame, width: int) -> DataFrame:
     """Nodes over ranges of ``width`` nodes or bytes, each hashing its children in order."""
     children = F.array_sort(F.collect_list(F.struct("at", "digest")))
@@ -58,14 +65,24 @@ def differing(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
+def unmatched(found: DataFrame, side: str, other: str) -> DataFrame:
+    """``archive, at`` of one side's differing records without an equal one on the other side; copies are matched one by one."""
+    there = found.where(F.col(other).isNotNull()).groupBy("archive", F.col(other).alias("digest")).agg(F.count("*").alias("n"))
+    here = found.where(F.col(side).isNotNull()).select("archive", "at", F.col(side).alias("digest"))
+    here = here.withColumn("k", F.row_number().over(Window.partitionBy("archive", "digest").orderBy("at")))
+    same = F.col("h.archive").eqNullSafe(F.col("t.archive")) & (F.col("h.digest") == F.col("t.digest")) & (F.col("k") <= F.col("n"))
+    return here.alias("h").join(there.alias("t"), same, "left_anti").select("archive", "at")
+
+
 def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
     """``archive, offset, state`` of every record that differs: ``changed``, ``missing`` from the replica or ``extra`` in it.
 
-    Both sides have ``archive, offset, record``; several records at one offset are compared as one.
+    Both sides have ``archive, offset, record``; several records at one offset are compared as one.  A record is changed
+    if the replica has another one at its offset; a changed record that also moved is missing and extra.
     """
     sides = []
     for records in (primary, replica):
-        levels = [cut_lineage(parents(leaves(records), 1))]
+        levels = [cut_lineage(at_offsets(records))]
         sides.append([*levels, cut_lineage(parents(levels[0], RANGE))])
     height, top = 1, max((side[1].agg(F.max("at")).first()[0] or 0) for side in sides)
     while top:
@@ -81,5 +98,7 @@ def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
             for side in sides
         ]
         found = cut_lineage(differing(*inside))
-    state = F.when(F.col("right").isNull(), "missing").when(F.col("left").isNull(), "extra").otherwise("changed")
-    return found.select("archive", F.col("at").alias("offset"), state.alias("state"))
+    lost, new = unmatched(found, "left", "right").alias("l"), unmatched(found, "right", "left").alias("r")
+    same = F.col("l.archive").eqNullSafe(F.col("r.archive")) & (F.col("l.at") == F.col("r.at"))
+    state = F.when(F.col("r.at").isNull(), "missing").when(F.col("l.at").isNull(), "extra").otherwise("changed")
+    return lost.join(new, same, "full").select(*(F.coalesce(f"l.{c}", f"r.{c}").alias(name) for c, name in (("archive", "archive"), ("at", "offset"))), state.alias("state"))
