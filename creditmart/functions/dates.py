@@ -32,11 +32,6 @@ def is_first_of_month(c) -> Column:
     return F.dayofmonth(_col(c)) == 1
 
 
-def shift_months(c, n) -> Column:
-    """``c`` plus ``n`` months (``n`` may be negative or a column)."""
-    return F.add_months(_col(c), n if isinstance(n, Column) else int(n))
-
-
 def midnight_utc_seconds(c) -> Column:
     """Seconds since the epoch of midnight UTC of a date."""
     return F.unix_date(_col(c)).cast("long") * SECONDS_PER_DAY

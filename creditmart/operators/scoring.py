@@ -63,21 +63,6 @@ def load_models(registry: DataFrame, coefficients: DataFrame, versions: list[str
     return models
 
 
-def margin_by_version(models: dict[str, LinearModel], version_col: str, available: set[str]) -> Column:
-    """Log-odds of each row under the model named in ``version_col`` (small model sets only).
-
-    The expression grows with the number of versions; jobs over many versions
-    use ``attach_parameters`` and ``margin_from_parameters`` instead.
-    """
-    expr = None
-    for v in sorted(models):
-        branch = models[v].margin(available)
-        expr = F.when(F.col(version_col) == F.lit(v), branch) if expr is None else expr.when(
-            F.col(version_col) == F.lit(v), branch
-        )
-    return expr if expr is not None else F.lit(None).cast("double")
-
-
 PARAM_FIELDS = ["coefficient", "lower", "upper", "median", "mean", "scale"]
 
 

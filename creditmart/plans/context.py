@@ -86,6 +86,12 @@ class Workspace:
             self.silver_clickstream,
         )
 
+    @cached_property
+    def feature_columns(self) -> list[str]:
+        """Columns of the feature store, found without reading any rows."""
+        tables = (self.merged_loans, self.silver_attributes, self.silver_financials, self.silver_clickstream)
+        return feat.feature_store(*(self.spark.createDataFrame([], t.schema) for t in tables)).columns
+
     def loan_month_bounds(self) -> tuple[dt.date, dt.date]:
         row = self.inputs.loans.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
         return row[0], row[1]

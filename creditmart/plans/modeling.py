@@ -63,7 +63,7 @@ def cohort_profile(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN) ->
 def select_features(spark: SparkSession, data_dir: str, drop_occupation: bool = True) -> DataFrame:
     """Ordered model inputs taken from the feature store's columns."""
     ws = ModelWorkspace(spark, data_dir)
-    inputs = ds.select_features(ws.features.columns, drop_occupation)
+    inputs = ds.select_features(ws.feature_columns, drop_occupation)
     schema = T.StructType(
         [
             T.StructField("position", T.IntegerType()),

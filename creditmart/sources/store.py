@@ -97,11 +97,6 @@ def read_as_of(spark: SparkSession, path: str, cutoff, schema: T.StructType | No
     return df.where(F.col(PARTITION_COL) <= F.lit(cutoff).cast("date"))
 
 
-def month_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Rows per month of a stored snapshot table (reads the partition column only)."""
-    return spark.read.parquet(path).groupBy(PARTITION_COL).agg(F.count(F.lit(1)).alias("rows"))
-
-
 # Doubled quotes escape quotes, blanks at both ends stay, and times keep their microseconds.
 CSV_OPTIONS = {
     "header": True,

@@ -7,11 +7,12 @@ import os
 import tempfile
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from creditmart.operators import datasets, training
-from creditmart.sources.store import read_snapshots, write_snapshot
+from creditmart.plans import modeling
+from creditmart.plans.context import Workspace
+from creditmart.sources.store import read_as_of, read_snapshots, write_snapshot
 
 D = dt.date
 
@@ -32,6 +33,22 @@ def test_write_snapshot_replaces_only_given_months(spark):
     assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
 
 
+def test_read_as_of_takes_months_up_to_the_cutoff(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    write_snapshot(spark.createDataFrame([(m, D(2024, m, 1)) for m in (1, 2, 3)], "k int, snapshot_date date"), path)
+    for cutoff, months in (("2023-12-31", []), ("2024-02-01", [1, 2]), (D(2024, 2, 29), [1, 2]), ("2025-01-01", [1, 2, 3])):
+        assert sorted(r.k for r in read_as_of(spark, path, cutoff).collect()) == months
+
+
+def test_model_inputs_come_from_the_feature_columns(spark, small_dir):
+    ws = Workspace(spark, small_dir)
+    assert ws.feature_columns == ws.features.columns
+    rows = modeling.select_features(spark, small_dir).orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1)) and (rows[0].feature, rows[0].kind) == ("Age", "numeric")
+    assert {r.feature for r in rows if r.kind == "clickstream"} == {f"fe_{i}" for i in range(1, 21)}
+    assert not any(r.feature.startswith("occupation_") for r in rows)
+
+
 def _newton(X, y, C, iters=50):
     n, p = X.shape
     Xa = np.hstack([np.ones((n, 1)), X])
