@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditmart.functions.dates import add_months_py, python_months
+from creditmart.operators.scoring import score_checks
 from creditmart.plans.context import Workspace
+from creditmart.session import cut_lineage
 from creditmart.sources.store import PARTITION_COL, write_snapshot
 from creditmart.sources.tables import FEEDS
 
@@ -136,7 +138,7 @@ def monthly_run(spark: SparkSession, data_dir: str, run_date="2024-12-01", train
     stores; a step that fails stops the schedule and is reported.
     """
     from creditmart.plans.monitoring import MonitoringWorkspace
-    from creditmart.plans.training import train_and_promote
+    from creditmart.plans.training import live_scores, train_and_promote
 
     month = dt.date.fromisoformat(run_date) if isinstance(run_date, str) else run_date
     ws = MonitoringWorkspace(spark, data_dir)
@@ -191,9 +193,13 @@ def monthly_run(spark: SparkSession, data_dir: str, run_date="2024-12-01", train
         return int(bool(d["promoted"])), True
 
     def score():
-        scored = ws.write(ws.stored_scores, "model_predictions", [month]).count()
-        checks = ws.write(ws.score_checks, "score_checks", [month]).first()
-        return scored, checks is not None and checks["passed"]
+        scores = live_scores(ws, month)
+        if scores is None:
+            return 0, False
+        scores = cut_lineage(scores)
+        live = scores.select("snapshot_date", "model_version").distinct()
+        checks = ws.write(score_checks(ws.stored_features, scores, live), "score_checks", [month]).first()
+        return ws.write(scores, "model_predictions", [month]).count(), checks is not None and checks["passed"]
 
     def monitor():
         report = ws.write(ws.report, "stability", [month]).count()
