@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from creditmart.functions.dates import is_first_of_month
 from creditmart.operators.loans import label_store
 from creditmart.operators.silver import DERIVED_LOAN_COLS, LOAN_COLS, delinquency_columns, fill_loan_columns
-from creditmart.session import cut_lineage
+from creditmart.session import store_rows
 from creditmart.sources.generations import read_current, replace
 from creditmart.sources.store import PARTITION_COL
 from creditmart.sources.tables import LOAN_SCHEMA
@@ -78,22 +78,35 @@ def upsert_keys(batch: DataFrame, path: str, keys: list[str], partition_col: str
     others only delete their key (for example a restated report that is no
     longer a label).  Rewriting a partition from its old rows and the batch is
     deterministic, so replaying a batch leaves the table unchanged.
+
+    Rows are dealt out by partition before they are written: otherwise every task
+    would write a file of its own in each partition.
     """
     spark = batch.sparkSession
-    batch = cut_lineage(batch)
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not touched:
         return
     new_rows = batch.where(F.col("_keep")).drop("_keep")
     old = read_current(spark, path, new_rows.schema, partition_col, touched)
-    replace(old.join(batch.select(*keys).distinct(), keys, "left_anti").unionByName(new_rows), path, partition_col, touched)
+    rows = old.join(batch.select(*keys).distinct(), keys, "left_anti").unionByName(new_rows)
+    replace(rows.hint("rebalance", partition_col), path, partition_col, touched)
 
 
 def _start(df: DataFrame, sink, checkpoint: str, mode: str = "update") -> StreamingQuery:
+    """Drain the stream into ``sink``.
+
+    A stream's own session fixes the number of tasks of every shuffle.  Batches are therefore stored and
+    handed to the session that started the stream, where Spark fits tasks to the rows.
+    """
+    spark = df.sparkSession
+
+    def stored(batch: DataFrame, batch_id: int) -> None:
+        sink(store_rows(batch, spark), batch_id)
+
     return (
         df.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(sink)
+        .foreachBatch(stored)
         .trigger(availableNow=True)
         .start()
     )
@@ -191,7 +204,7 @@ def run_scoring(spark: SparkSession, landing: str, table: str, checkpoint: str,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         merged = delinquency_columns(fill_loan_columns(batch)).select(*LOAN_COLS, *DERIVED_LOAN_COLS)
-        scored = score_batch(merged).withColumn("_keep", F.lit(True))
+        scored = store_rows(score_batch(merged)).withColumn("_keep", F.lit(True))
         gone = merged.where(F.col("mob") != 0).select(
             "loan_id",
             "Customer_ID",
