@@ -5,8 +5,9 @@ from __future__ import annotations
 from math import log
 
 import pytest
+from pyspark.sql import functions as F
 
-from creditmart.operators.drift import psi_by_group
+from creditmart.operators.drift import column_profile, psi_by_group, psi_from_profile, reference_profile
 from creditmart.plans import monitoring
 
 FLOOR = 1e-4  # least share of a bin
@@ -37,3 +38,31 @@ def test_approx_psi_agrees_on_value_binned_inputs(spark, small_dir):
     for r in ws.feature_psi(approx_accuracy=10_000).collect():
         if len(r["edges"]) == 0:
             assert r["psi"] == pytest.approx(exact[(r["snapshot_date"], r["feature"])], abs=1e-12)
+
+
+def test_profile_of_columns_equals_that_of_single_values(spark):
+    """Few values, many, close and missing ones, and rows that an input leaves out."""
+    rows = spark.range(20_000, numPartitions=4).select(
+        F.randn(1).alias("normal"), (F.col("id") % 7).cast("double").alias("few"), (F.col("id") % 90).cast("double").alias("whole"),
+        F.when(F.rand(2) < 0.3, 1 + F.rand(3) * 1e-12).alias("close"), F.lit(None).cast("double").alias("none"), (F.col("id") % 3 == 0).alias("flag"),
+    ).checkpoint()
+    names = rows.columns[:-1]
+    entries = F.array(*(F.struct(F.lit(n).alias("feature"), F.col(n).alias("value")) for n in names))
+    single = rows.select("flag", F.inline(entries)).where("flag or feature != 'normal'").select("feature", "value")
+    found = column_profile(rows, {n: F.col(n) for n in names}, {"normal": F.col("flag")})
+
+    def plain(table):
+        return sorted((*r[:4], sorted(r[4]), sorted(tuple(b) for b in r[5])) for r in table)
+
+    expected = reference_profile(single, []).select("feature", "ref_total", "by_value", "edges", "known", "bins").collect()
+    assert plain(found) == plain(expected)
+
+
+def test_current_values_are_not_shuffled(spark):
+    """Rows are put into bins where they are read: what is dealt out is counts of bins, at most eleven for an input."""
+    ref = spark.range(1000).selectExpr("'v1' AS model_version", "'a' AS feature", "id + 0.5D AS value")
+    cur = spark.range(5000).selectExpr("'v1' AS model_version", "'m' AS month", "'a' AS feature", "id + 0.25D AS value")
+    profile = reference_profile(ref, ["model_version"]).checkpoint()
+    plan = psi_from_profile(profile, cur, ["model_version"], ["model_version", "month"])._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert dealt and not any("value#" in line for line in dealt)
