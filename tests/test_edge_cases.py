@@ -176,3 +176,16 @@ def test_select_features_counts():
     cols = ["Customer_ID"] + datasets.BASE_NUMERIC + [f"fe_{i}" for i in range(1, 21)] + features.FLAG_COLS
     assert len(datasets.select_features(cols)) == 51
     assert len(datasets.select_features(cols, drop_occupation=False)) == 66
+
+
+def test_feed_quality_takes_more_parts_for_a_larger_feed(spark):
+    """A task holds the distinct rows of its part, so the size of a part must not grow with the feed."""
+    from creditmart.operators.quality import loan_feed_quality
+    from creditmart.sources.tables import LOAN_SCHEMA
+
+    def parts(splits: int) -> int:
+        feed = spark.createDataFrame(spark.sparkContext.parallelize([], splits), LOAN_SCHEMA)
+        plan = loan_feed_quality(feed)._jdf.queryExecution().optimizedPlan().toString()
+        return int(plan.split("RepartitionByExpression")[1].splitlines()[0].rsplit("], ", 1)[1].split(",")[0])
+
+    assert parts(12) == 4 * parts(3)
