@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from creditmart.operators import features, loans
+from creditmart.plans import backfill
 from creditmart.plans.context import ModelWorkspace
 
 
@@ -18,3 +19,16 @@ def test_features_and_labels_share_stored_loans(spark, small_dir, monkeypatch):
     ws = ModelWorkspace(spark, small_dir)
     assert ws.stored_features.count() and ws.stored_labels.count()
     assert seen == [False, False]
+
+
+def test_backfill_makes_labels_and_features_from_stored_loans(spark, small_dir, monkeypatch):
+    write, seen = backfill.write_snapshot, {}
+
+    def spy(df, path, months):
+        seen[path.rsplit("/", 1)[-1]] = reads_feed(df)
+        return write(df, path, months)
+
+    monkeypatch.setattr(backfill, "write_snapshot", spy)
+    backfill.monthly_backfill(spark, small_dir, "2024-01-01", "2024-02-01")
+    assert seen["merged_loans"]
+    assert not seen["label_store"] and not seen["feature_store"]
