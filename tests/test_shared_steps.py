@@ -1,8 +1,10 @@
-"""The loan feed is merged once for all that is made from it."""
+"""The loan feed is merged once for all that is made from it, and a month's rows are binned once."""
 
 from __future__ import annotations
 
-from creditmart.operators import features, loans
+from pyspark.sql import functions as F
+
+from creditmart.operators import drift, features, loans
 from creditmart.plans import backfill
 from creditmart.plans.context import ModelWorkspace
 
@@ -32,3 +34,13 @@ def test_backfill_makes_labels_and_features_from_stored_loans(spark, small_dir,
     backfill.monthly_backfill(spark, small_dir, "2024-01-01", "2024-02-01")
     assert seen["merged_loans"]
     assert not seen["label_store"] and not seen["feature_store"]
+
+
+def test_rows_are_binned_once(spark, tmp_path):
+    keys = ["version"]
+    spark.range(40).select(F.lit("v").alias("version"), F.lit("x").alias("feature"), F.col("id").cast("double").alias("value")).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    profile = spark.createDataFrame(drift.reference_profile(rows, keys).collect(), drift.reference_profile(rows, keys).schema)
+    psi = drift.psi_from_profile(profile, rows, keys, keys)
+    assert psi.inputFiles() == []
+    assert psi.first().psi == 0
