@@ -1,10 +1,11 @@
 """Structured Streaming jobs over the loan feed.
 
 The feed arrives as Parquet files in a landing folder, read with the declared
-schema in arrival order.  Restatement and lateness are handled by Spark's own
-streaming aggregation: ``max`` over a struct whose leading fields are the
-precedence order keeps, per key, exactly the report the batch merge would
-keep, with the per-key state in the checkpointed state store.  Sinks are
+schema in arrival order.  Restatement and lateness are handled by ``max`` over a
+struct whose leading fields are the precedence order: it keeps, per key, exactly
+the report the batch merge would keep.  Labels and scores keep the reports of each batch
+in a table beside their own, and a batch is merged with those that share its keys, so no executor
+holds the feed's history in memory.  Sinks are
 ``foreachBatch`` upserts that replace whole keys inside the partitions a batch
 touches.  Such a write shows at once or not at all, and replaying a batch gives the
 same rows, so the output is exactly-once wherever a stream is stopped.
@@ -13,9 +14,11 @@ same rows, so the output is exactly-once wherever a stream is stopped.
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from creditmart.functions.dates import is_first_of_month
@@ -46,18 +49,29 @@ def read_loan_stream(spark: SparkSession, landing: str, files_per_trigger: int =
     )
 
 
-def _winner(keys: list[str], order: list[str]) -> F.Column:
+def _winner(order: list[str]) -> F.Column:
     return F.max(F.struct(*[F.col(c).alias(c) for c in order])).alias("w")
 
 
-def current_reports(stream: DataFrame) -> DataFrame:
-    """Streaming: the winning report per (loan_id, snapshot_date) under the restatement rule."""
-    return (
-        stream.where(is_first_of_month("snapshot_date"))
-        .groupBy("loan_id", "snapshot_date")
-        .agg(_winner(["loan_id", "snapshot_date"], PRECEDENCE))
-        .select(*[F.col(f"w.{c}").alias(c) for c in LOAN_COLS])
-    )
+def current_reports(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """The winning report of each (loan_id, snapshot_date) in ``batch`` under the restatement rule.
+
+    The table at ``path`` holds the winners of earlier batches and gets those of this one.  ``restated`` tells
+    whether a key was known before; only such keys can have left rows in other tables.
+    """
+    spark, keys = batch.sparkSession, ["loan_id", "snapshot_date"]
+    arrived = batch.where(is_first_of_month("snapshot_date")).select(*LOAN_COLS)
+    months = [r[0] for r in arrived.select("snapshot_date").distinct().collect()]
+    stored = arrived.withColumn("restated", F.lit(False)).withColumn("batch", F.lit(batch_id).cast("long"))
+    known = read_current(spark, path, stored.schema, "batch").where(F.col("snapshot_date").isin(months))
+    known = known.join(arrived.select(*keys), keys, "left_semi").select(*LOAN_COLS, F.lit(True).alias("restated"))
+    # Dealt out before they are merged: a batch comes in few files, and merging is most of the work.
+    both = stored.drop("batch").unionByName(known).repartition(*keys)
+    merged = both.groupBy(*keys).agg(_winner(PRECEDENCE), F.bool_or("restated").alias("restated"))
+    merged = merged.select(*(F.col(f"w.{c}").alias(c) for c in LOAN_COLS), "restated", F.lit(batch_id).cast("long").alias("batch"))
+    # In order of months, so that later batches read only the pages of theirs.
+    replace(merged.sortWithinPartitions("batch", "snapshot_date"), path, "batch", [batch_id])
+    return read_current(spark, path, stored.schema, "batch", [batch_id]).drop("batch")
 
 
 def latest_reports(stream: DataFrame) -> DataFrame:
@@ -66,7 +80,7 @@ def latest_reports(stream: DataFrame) -> DataFrame:
     return (
         stream.where(is_first_of_month("snapshot_date"))
         .groupBy("loan_id")
-        .agg(_winner(["loan_id"], order))
+        .agg(_winner(order))
         .select(*[F.col(f"w.{c}").alias(c) for c in LOAN_COLS])
     )
 
@@ -112,6 +126,18 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str = "update") -> Stream
     )
 
 
+def _start_files(spark: SparkSession, landing: str, sink, checkpoint: str) -> StreamingQuery:
+    """Drain the stream into ``sink``, which reads the files of each batch in the session that started the stream."""
+
+    def arrived(batch: DataFrame, batch_id: int) -> None:
+        files = batch.agg(F.collect_set("file_path")).first()[0]  # few: a batch takes a fixed number of files
+        if files:
+            sink(spark.read.schema(LOAN_SCHEMA).parquet(*map(unquote, files)), batch_id)
+
+    stream = read_loan_stream(spark, landing).select("_metadata.file_path")
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(arrived).trigger(availableNow=True).start()
+
+
 def run_ingest(spark: SparkSession, landing: str, bronze: str, quarantine: str, checkpoint: str) -> list[StreamingQuery]:
     """Append first-of-month rows to bronze by month and set other rows aside, exactly once.
 
@@ -177,50 +203,39 @@ def _schema(spark: SparkSession, columns: str):
     return spark.createDataFrame([], columns).schema
 
 
+def _merged(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Current reports with the delinquency columns; those that the table at ``table`` was made from are kept beside it."""
+    reports = current_reports(batch, f"{table}-reports", batch_id)
+    return delinquency_columns(fill_loan_columns(reports)).select(*LOAN_COLS, *DERIVED_LOAN_COLS, "restated")
+
+
+def _removed(merged: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rows that only delete the key of a report."""
+    return merged.select(*(F.col(f.name) if f.name in LOAN_COLS else F.lit(None).cast(f.dataType).alias(f.name) for f in schema), F.lit(False).alias("_keep"))
+
+
 def run_labels(spark: SparkSession, landing: str, table: str, checkpoint: str, dpd: int = 30, mob: int = 6) -> StreamingQuery:
     """Maintain the label store: winners at month on book ``mob`` are upserted, others removed."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merged = delinquency_columns(fill_loan_columns(batch)).select(*LOAN_COLS, *DERIVED_LOAN_COLS)
-        labels = label_store(merged, dpd, mob).withColumn("_keep", F.lit(True))
-        gone = merged.where(F.col("mob") != mob).select(
-            "loan_id",
-            "Customer_ID",
-            F.lit(None).cast("int").alias("label"),
-            F.lit(None).cast("string").alias("label_def"),
-            "snapshot_date",
-            F.lit(False).alias("_keep"),
-        )
-        upsert_keys(labels.unionByName(gone), table, ["loan_id", "snapshot_date"], PARTITION_COL)
+        merged = _merged(batch, table, batch_id)
+        labels = label_store(merged, dpd, mob)
+        gone = _removed(merged.where(F.col("restated") & (F.col("mob") != mob)), labels.schema)
+        upsert_keys(labels.withColumn("_keep", F.lit(True)).unionByName(gone), table, ["loan_id", "snapshot_date"], PARTITION_COL)
 
-    return _start(current_reports(read_loan_stream(spark, landing)), sink, checkpoint)
+    return _start_files(spark, landing, sink, checkpoint)
 
 
 def run_scoring(spark: SparkSession, landing: str, table: str, checkpoint: str, score_batch) -> StreamingQuery:
     """Score origination reports as they arrive; ``score_batch`` maps merged reports to score rows.
 
-    Reports whose winner is no longer an origination remove their scores.
+    A restated report removes the earlier score of its loan and month.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merged = delinquency_columns(fill_loan_columns(batch)).select(*LOAN_COLS, *DERIVED_LOAN_COLS)
-        scored = store_rows(score_batch(merged)).withColumn("_keep", F.lit(True))
-        gone = merged.where(F.col("mob") != 0).select(
-            "loan_id",
-            "Customer_ID",
-            "snapshot_date",
-            F.lit(None).cast("string").alias("model_version"),
-            F.lit(None).cast("double").alias("model_predictions"),
-            F.lit(False).alias("_keep"),
-        )
-        keys = merged.where(F.col("mob") == 0).select(
-            "loan_id",
-            "Customer_ID",
-            "snapshot_date",
-            F.lit(None).cast("string").alias("model_version"),
-            F.lit(None).cast("double").alias("model_predictions"),
-            F.lit(False).alias("_keep"),
-        )
-        upsert_keys(scored.unionByName(gone).unionByName(keys), table, ["loan_id", "snapshot_date"], PARTITION_COL)
+        merged = _merged(batch, table, batch_id)
+        scored = store_rows(score_batch(merged.drop("restated")))
+        gone = _removed(merged.where("restated"), scored.schema)
+        upsert_keys(scored.withColumn("_keep", F.lit(True)).unionByName(gone), table, ["loan_id", "snapshot_date"], PARTITION_COL)
 
-    return _start(current_reports(read_loan_stream(spark, landing)), sink, checkpoint)
+    return _start_files(spark, landing, sink, checkpoint)
