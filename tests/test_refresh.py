@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,3 +100,11 @@ def test_stopped_refresh_is_finished_by_the_next(spark, small_dir, tmp_path, mon
             stores.take_in(ws.inputs.loans)
     stores.take_in(ws.inputs.loans)
     assert stored(stores) == expected(ws)
+
+
+def test_months_on_one_side_only_are_counted_without_shuffling_their_rows(spark):
+    old, new = (spark.createDataFrame(rows, "m int, v string") for rows in ([(1, "a")], [(2, "b"), (2, "b"), (None, "c")]))
+    found = changed_rows(old, new, "m")
+    dealt_by = re.findall(r"hashpartitioning\(([^)]*)", found._jdf.queryExecution().toString())
+    assert dealt_by and not any("v#" in keys for keys in dealt_by)
+    assert {tuple(r) for r in found.collect()} == {(1, 1, 0, 1, 0), (2, 0, 2, 0, 2), (None, 0, 1, 0, 1)}
